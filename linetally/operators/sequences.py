@@ -104,9 +104,16 @@ def ordered_neighbour_pairs(ev: DataFrame) -> DataFrame:
 
 
 def ordered_anchors(ev: DataFrame) -> DataFrame:
-    """Distinct items at a non-final position of some ordered history: ``u``."""
+    """Distinct items at a non-final position of some ordered history: ``u``.
+
+    An item's first occurrence is non-final when a later key exists in its
+    history, or when repeated rows tie on that first key.
+    """
+    at_key = ev.groupBy("sid", "item", "k").agg(F.count(F.lit(1)).alias("c"))
+    first = at_key.groupBy("sid", "item").agg(F.min(F.struct("k", "c")).alias("f"))
     last = ev.groupBy("sid").agg(F.max("k").alias("lk"))
-    return _first_keys(ev).join(last, "sid").where(F.col("fk") < F.col("lk")).select(F.col("item").alias("u")).distinct()
+    non_final = (F.col("f.k") < F.col("lk")) | (F.col("f.c") >= 2)
+    return first.join(last, "sid").where(non_final).select(F.col("item").alias("u")).distinct()
 
 
 # ---------------------------------------------------------------- aggregates
