@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.session import checkpoint_root, new_run_dir
-from linetally.sources.lines import LINE_TABLES, read_table, read_visible_lines, table_path
+from linetally.session import new_run_dir
+from linetally.sources.lines import LINE_TABLES, read_spread_lines, read_table, table_path
 from linetally.sources.text import write_text_lines
 
 
 def visible(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """Visible, decodable lines of one input folder."""
-    return read_visible_lines(spark, data_dir, dataset)
+    """Visible, decodable lines of one input folder, spread over all cores."""
+    return read_spread_lines(spark, data_dir, dataset)
 
 
 def input_path(data_dir: str, dataset: str) -> str:
@@ -39,10 +39,15 @@ def batch_days(lines_with_day: DataFrame) -> list:
     return [r.batch_day for r in lines_with_day.select("batch_day").distinct().orderBy("batch_day").collect()]
 
 
-def materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder and cut its lineage."""
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+def materialise(spark: SparkSession, df: DataFrame, name: str = "result") -> DataFrame:
+    """Compute ``df`` once into a Parquet table of the run folder and read it back.
+
+    The written table cuts the lineage: later writes and reads of the result
+    never recompute it, and it survives the loss of any executor.
+    """
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_text_job(

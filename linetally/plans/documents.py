@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators import words
 from linetally.plans.common import stored_partials
-from linetally.sources.lines import read_table
+from linetally.sources.lines import read_table, spread
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("source", "text")
+    return spread(read_table(spark, data_dir, "documents").select("source", "text"))
 
 
 def documents_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
