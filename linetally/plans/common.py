@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.session import new_run_dir
-from linetally.sources.lines import LINE_TABLES, read_spread_lines, read_table, table_path
+from linetally.sources.lines import LINE_TABLES, read_spread_lines, read_table, read_visible_lines, table_path
 from linetally.sources.text import write_text_lines
 
 
 def visible(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """Visible, decodable lines of one input folder, spread over all cores."""
+    """Visible, decodable lines of one input folder."""
+    return read_visible_lines(spark, data_dir, dataset)
+
+
+def visible_spread(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """Visible lines spread over all cores, for inputs whose per-line work is heavy."""
     return read_spread_lines(spark, data_dir, dataset)
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from linetally.functions.layouts import pair_share_lines, stripe_lines
 from linetally.operators import sequences as seq
 from linetally.operators.layout import rank_within_files
-from linetally.plans.common import input_path, materialise, run_text_job, stored_partials, visible
+from linetally.plans.common import input_path, materialise, run_text_job, stored_partials, visible, visible_spread
 from linetally.session import new_run_dir
 
 
 def _histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seq.item_arrays(visible(spark, data_dir, "purchases"))
+    # Window pairs grow with the square of a history's length: spread the lines first.
+    return seq.item_arrays(visible_spread(spark, data_dir, "purchases"))
 
 
 def parse_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
