@@ -15,16 +15,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linetally.functions.text import fields, strict_int
+from linetally.functions.text import strict_int
 
 KEEP = ("file_path", "byte_offset")
 
 
 def split_log_line(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``host`` (first field), ``token`` (last field, '' for blank lines) and ``bytes``."""
-    t = fields(line)
-    token = F.coalesce(F.try_element_at(t, F.lit(-1)), F.lit(""))
-    return df.withColumn("host", F.get(t, 0)).withColumn("token", token).withColumn("bytes", strict_int("token"))
+    """Add ``host`` (first field), ``token`` (last field, '' for blank lines) and ``bytes``.
+
+    Only the first and last fields are needed, so the trimmed line is cut at
+    its first and last space instead of being split into every field: the
+    text before the first space is the first field ('' after a leading space),
+    the text after the last space is the last field, and a line without a
+    space is both.
+    """
+    trimmed = F.rtrim(F.col(line))
+    return (
+        df.withColumn("host", F.when(trimmed != "", F.substring_index(trimmed, " ", 1)))
+        .withColumn("token", F.substring_index(trimmed, " ", -1))
+        .withColumn("bytes", strict_int("token"))
+    )
 
 
 def parse_access_log(df: DataFrame, line: str = "line", keep: Sequence[str] = KEEP) -> DataFrame:
