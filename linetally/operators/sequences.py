@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import fields
@@ -133,18 +133,31 @@ def anchor_totals(counts: DataFrame) -> DataFrame:
 
 
 def relative_freq_pairs(counts: DataFrame) -> DataFrame:
-    """Shares n(u, v) / total(u): ``u``, ``v``, ``n``, ``freq`` (unrounded)."""
-    total = F.sum("n").over(Window.partitionBy("u"))
-    return counts.withColumn("freq", F.col("n") / total)
+    """Shares n(u, v) / total(u): ``u``, ``v``, ``n``, ``freq`` (unrounded).
+
+    The totals are pre-aggregated per u and joined back on u.  Spark sizes the
+    totals at run time: when they are small it broadcasts them and the counts
+    never shuffle again; when they are large the join splits a hot u (an item
+    in a tenth of all baskets) over several tasks instead of one window.
+    """
+    totals = anchor_totals(counts)
+    return counts.join(totals, "u").select("u", "v", "n", (F.col("n") / F.col("total")).alias("freq"))
 
 
-def _stripes(values: DataFrame, value: str, anchor_items: DataFrame | None) -> DataFrame:
+def _stripes(values: DataFrame, value: str, anchor_items: DataFrame | None, shares: bool = False) -> DataFrame:
     entries = values.select("u", "v", F.col(value).alias("x"))
     if anchor_items is not None:
         markers = anchor_items.select("u", F.lit(None).cast("string").alias("v"), F.lit(None).cast(entries.schema["x"].dataType).alias("x"))
         entries = entries.unionByName(markers)
     entry = F.when(F.col("v").isNotNull(), F.struct(F.col("v").alias("key"), F.col("x").alias("value")))
-    return entries.groupBy("u").agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("stripe"))
+    built = entries.groupBy("u").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("stripe"), F.sum("x").alias("_total")
+    )
+    if not shares:
+        return built.select("u", "stripe")
+    # Each share is one division of two exact integers, n(u, v) / total(u).
+    divided = F.transform_values("stripe", lambda _k, x: x.cast("double") / F.col("_total").cast("double"))
+    return built.select("u", divided.alias("stripe"))
 
 
 def stripe_counts(counts: DataFrame, anchor_items: DataFrame) -> DataFrame:
@@ -152,14 +165,17 @@ def stripe_counts(counts: DataFrame, anchor_items: DataFrame) -> DataFrame:
     return _stripes(counts, "n", anchor_items)
 
 
-def relative_freq_stripes(freq_pairs: DataFrame, anchor_items: DataFrame) -> DataFrame:
-    """One share map per anchor item: ``u``, ``stripe`` (v -> share), empty maps kept."""
-    return _stripes(freq_pairs, "freq", anchor_items)
+def relative_freq_stripes(counts: DataFrame, anchor_items: DataFrame) -> DataFrame:
+    """One share map per anchor item: ``u``, ``stripe`` (v -> n(u, v) / total(u)), empty maps kept.
+
+    The shares are the same doubles as :func:`relative_freq_pairs` gives.
+    """
+    return _stripes(counts, "n", anchor_items, shares=True)
 
 
-def pairs_to_stripes(freq_pairs: DataFrame) -> DataFrame:
-    """Fold shares into one map per u with followers: ``u``, ``stripe`` (v -> share)."""
-    return _stripes(freq_pairs, "freq", None)
+def pairs_to_stripes(counts: DataFrame) -> DataFrame:
+    """Fold pair counts into one share map per u with followers: ``u``, ``stripe`` (v -> share)."""
+    return _stripes(counts, "n", None, shares=True)
 
 
 def explode_stripes(stripes: DataFrame, keys: Sequence[str] = ("u",)) -> DataFrame:

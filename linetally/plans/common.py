@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.session import new_run_dir
-from linetally.sources.lines import LINE_TABLES, read_spread_lines, read_table, read_visible_lines, table_path
+from linetally.sources.lines import LINE_TABLES, read_spread_lines, read_table, read_visible_lines, spread, table_path
 from linetally.sources.text import write_text_lines
 
 
@@ -73,7 +73,8 @@ def run_text_job(
     it and carry ``line`` plus the clustering and sort columns.
     """
     out = output_dir or new_run_dir(spark, name)
-    write_text_lines(lines, out, num_files=num_files, cluster_by=cluster_by, sort_by=sort_by, inputs=inputs)
+    # Formatting doubles is the heavy per-row work: spread it over all cores.
+    write_text_lines(spread(lines), out, num_files=num_files, cluster_by=cluster_by, sort_by=sort_by, inputs=inputs)
     return result
 
 

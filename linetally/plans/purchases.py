@@ -66,13 +66,12 @@ def merge_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
 def relative_freq_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One share map per item at a non-final position: u, stripe (empty maps kept)."""
     h = _histories(spark, data_dir)
-    freq = seq.relative_freq_pairs(seq.pair_counts(seq.neighbour_pairs(h, keep=())))
-    return seq.relative_freq_stripes(freq, seq.anchors(h))
+    return seq.relative_freq_stripes(seq.pair_counts(seq.neighbour_pairs(h, keep=())), seq.anchors(h))
 
 
 def pairs_to_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair shares folded into one map per item with followers: u, stripe."""
-    return seq.pairs_to_stripes(relative_freq_pairs(spark, data_dir))
+    return seq.pairs_to_stripes(pair_counts(spark, data_dir))
 
 
 def text_pair_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,17 +101,17 @@ def clustered_sorted_pairs(
     return spark.read.parquet(out).select("u", "v", "freq", "file_no", "pos")
 
 
-def _job_result(spark: SparkSession, data_dir: str):
+def _job_counts(spark: SparkSession, data_dir: str):
     h = _histories(spark, data_dir)
-    return h, seq.relative_freq_pairs(seq.pair_counts(seq.neighbour_pairs(h, keep=())))
+    return h, seq.pair_counts(seq.neighbour_pairs(h, keep=()))
 
 
 def relative_freq_pairs_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int = 1
 ) -> DataFrame:
     """Shares written as ``(u:v)<TAB>share`` lines, each u in one file, sorted by (u, v)."""
-    _, freq = _job_result(spark, data_dir)
-    result = materialise(spark, freq.select("u", "v", "freq"))
+    _, counts = _job_counts(spark, data_dir)
+    result = materialise(spark, seq.relative_freq_pairs(counts).select("u", "v", "freq"))
     return run_text_job(
         spark, "relative_freq_pairs_job", result, pair_share_lines(result),
         cluster_by=["u"], sort_by=["u", "v"], inputs=[input_path(data_dir, "purchases")],
@@ -124,8 +123,8 @@ def relative_freq_stripes_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int = 1
 ) -> DataFrame:
     """One share map per item, empty maps kept, written as ``u<TAB>{ v=share, ... }`` lines."""
-    h, freq = _job_result(spark, data_dir)
-    result = materialise(spark, seq.relative_freq_stripes(freq, seq.anchors(h)))
+    h, counts = _job_counts(spark, data_dir)
+    result = materialise(spark, seq.relative_freq_stripes(counts, seq.anchors(h)))
     return run_text_job(
         spark, "relative_freq_stripes_job", result, stripe_lines(result),
         cluster_by=["u"], sort_by=["u"], inputs=[input_path(data_dir, "purchases")],
@@ -137,8 +136,8 @@ def relative_freq_hybrid_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int = 1
 ) -> DataFrame:
     """Counts gathered as pairs, emitted as one share map per item with followers."""
-    _, freq = _job_result(spark, data_dir)
-    result = materialise(spark, seq.pairs_to_stripes(freq))
+    _, counts = _job_counts(spark, data_dir)
+    result = materialise(spark, seq.pairs_to_stripes(counts))
     return run_text_job(
         spark, "relative_freq_hybrid_job", result, stripe_lines(result),
         cluster_by=["u"], sort_by=["u"], inputs=[input_path(data_dir, "purchases")],

@@ -92,8 +92,8 @@ def test_stripes_laws(spark):
     assert stripes["X"] == {} and "Y" not in stripes and stripes["Q"] == {"R": 1}
     assert stripes["A12"] == {"A10": 1, "B11": 1, "B12": 2, "C31": 4, "D76": 2}
     freq = seq.relative_freq_pairs(c)
-    rel = {r.u: r.stripe for r in seq.relative_freq_stripes(freq, seq.anchors(h)).collect()}
-    hybrid = {r.u: r.stripe for r in seq.pairs_to_stripes(freq).collect()}
+    rel = {r.u: r.stripe for r in seq.relative_freq_stripes(c, seq.anchors(h)).collect()}
+    hybrid = {r.u: r.stripe for r in seq.pairs_to_stripes(c).collect()}
     assert hybrid == {u: s for u, s in rel.items() if s}
     for s in hybrid.values():
         assert abs(sum(s.values()) - 1.0) < 1e-12
