@@ -65,10 +65,10 @@ def neighbour_pairs(seqs: DataFrame, items: str = "items", keep: Sequence[str] =
     return anchored.select(*keep, "u", F.explode(members).alias("v"))
 
 
-def anchors(seqs: DataFrame, items: str = "items") -> DataFrame:
-    """Distinct items found at a non-final position of some array history: ``u``."""
+def anchors(seqs: DataFrame, items: str = "items", keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct items found at a non-final position of some array history: ``keep`` columns, ``u``."""
     head = F.slice(F.col(items), 1, F.greatest(F.size(items) - 1, F.lit(0)))
-    return seqs.select(F.explode(F.array_distinct(head)).alias("u")).distinct()
+    return seqs.select(*keep, F.explode(F.array_distinct(head)).alias("u")).distinct()
 
 
 # ---------------------------------------------------------------- long form
@@ -103,17 +103,21 @@ def ordered_neighbour_pairs(ev: DataFrame) -> DataFrame:
     return first.join(occ, cond).select(F.col("f.sid").alias("sid"), F.col("f.item").alias("u"), F.col("o.item").alias("v"))
 
 
-def ordered_anchors(ev: DataFrame) -> DataFrame:
+def ordered_anchors(ev: DataFrame, per_history: bool = False) -> DataFrame:
     """Distinct items at a non-final position of some ordered history: ``u``.
 
     An item's first occurrence is non-final when a later key exists in its
-    history, or when repeated rows tie on that first key.
+    history, or when repeated rows tie on that first key.  With
+    ``per_history`` the result is (``sid``, ``u``), one row per history and item.
     """
     at_key = ev.groupBy("sid", "item", "k").agg(F.count(F.lit(1)).alias("c"))
     first = at_key.groupBy("sid", "item").agg(F.min(F.struct("k", "c")).alias("f"))
     last = ev.groupBy("sid").agg(F.max("k").alias("lk"))
     non_final = (F.col("f.k") < F.col("lk")) | (F.col("f.c") >= 2)
-    return first.join(last, "sid").where(non_final).select(F.col("item").alias("u")).distinct()
+    anchored = first.join(last, "sid").where(non_final)
+    if per_history:
+        return anchored.select("sid", F.col("item").alias("u"))
+    return anchored.select(F.col("item").alias("u")).distinct()
 
 
 # ---------------------------------------------------------------- aggregates
@@ -144,25 +148,32 @@ def relative_freq_pairs(counts: DataFrame) -> DataFrame:
     return counts.join(totals, "u").select("u", "v", "n", (F.col("n") / F.col("total")).alias("freq"))
 
 
-def _stripes(values: DataFrame, value: str, anchor_items: DataFrame | None, shares: bool = False) -> DataFrame:
-    entries = values.select("u", "v", F.col(value).alias("x"))
+def _stripes(
+    values: DataFrame, value: str, anchor_items: DataFrame | None, shares: bool = False, keys: Sequence[str] = ("u",)
+) -> DataFrame:
+    keys = list(keys)
+    entries = values.select(*keys, "v", F.col(value).alias("x"))
     if anchor_items is not None:
-        markers = anchor_items.select("u", F.lit(None).cast("string").alias("v"), F.lit(None).cast(entries.schema["x"].dataType).alias("x"))
+        markers = anchor_items.select(*keys, F.lit(None).cast("string").alias("v"), F.lit(None).cast(entries.schema["x"].dataType).alias("x"))
         entries = entries.unionByName(markers)
     entry = F.when(F.col("v").isNotNull(), F.struct(F.col("v").alias("key"), F.col("x").alias("value")))
-    built = entries.groupBy("u").agg(
+    built = entries.groupBy(*keys).agg(
         F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("stripe"), F.sum("x").alias("_total")
     )
     if not shares:
-        return built.select("u", "stripe")
+        return built.select(*keys, "stripe")
     # Each share is one division of two exact integers, n(u, v) / total(u).
     divided = F.transform_values("stripe", lambda _k, x: x.cast("double") / F.col("_total").cast("double"))
-    return built.select("u", divided.alias("stripe"))
+    return built.select(*keys, divided.alias("stripe"))
 
 
-def stripe_counts(counts: DataFrame, anchor_items: DataFrame) -> DataFrame:
-    """One count map per anchor item: ``u``, ``stripe`` (v -> n), empty when u only repeats."""
-    return _stripes(counts, "n", anchor_items)
+def stripe_counts(counts: DataFrame, anchor_items: DataFrame, keys: Sequence[str] = ("u",)) -> DataFrame:
+    """One count map per anchor item: ``u``, ``stripe`` (v -> n), empty when u only repeats.
+
+    With more ``keys`` (a group column, then ``u``) the stripes are partial
+    stripes, one per group and item, ready for :func:`merge_stripes`.
+    """
+    return _stripes(counts, "n", anchor_items, keys=keys)
 
 
 def relative_freq_stripes(counts: DataFrame, anchor_items: DataFrame) -> DataFrame:

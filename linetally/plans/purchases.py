@@ -51,16 +51,11 @@ def stripe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stripes merged from a stored table of per-file stripes: u, stripe."""
     h = _histories(spark, data_dir)
-    counts = seq.neighbour_pairs(h, keep=("file_path",)).groupBy("file_path", "u", "v").agg(F.count(F.lit(1)).alias("n"))
-    head = F.slice(F.col("items"), 1, F.greatest(F.size("items") - 1, F.lit(0)))
-    marks = h.select("file_path", F.explode(F.array_distinct(head)).alias("u")).distinct()
-    entries = counts.select("file_path", "u", "v", "n").unionByName(
-        marks.select("file_path", "u", F.lit(None).cast("string").alias("v"), F.lit(None).cast("bigint").alias("n"))
-    )
-    entry = F.when(F.col("v").isNotNull(), F.struct(F.col("v").alias("key"), F.col("n").alias("value")))
-    per_file = entries.groupBy("file_path", "u").agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("stripe"))
+    pairs = seq.neighbour_pairs(h, keep=("file_path",))
+    counts = pairs.groupBy("file_path", "u", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_file = seq.stripe_counts(counts, seq.anchors(h, keep=("file_path",)), keys=("file_path", "u"))
     stored = stored_partials(spark, "stripes_by_file", per_file)
-    return seq.merge_stripes(stored)
+    return seq.merge_stripes(stored.select("u", "stripe"))
 
 
 def relative_freq_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
