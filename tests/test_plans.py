@@ -42,7 +42,7 @@ def test_scan_prunes_columns_and_pushes_null_filter(spark, small):
     assert "ReadSchema: struct<file_path:string,line:string>" in plan
 
 
-def test_pair_counts_aggregate_before_window(spark, small):
+def test_shares_join_pre_aggregated_totals(spark, small):
     plan = plan_text(purchases.relative_freq_pairs(spark, small))
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert "partial_count" in plan
+    assert "partial_count" in plan and "partial_sum" in plan
+    assert "Window" not in plan
