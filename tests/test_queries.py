@@ -118,3 +118,25 @@ def test_clustered_sorted_pairs_layout(spark, data_dir):
             assert [(r.u, r.v) for r in rs] == sorted((r.u, r.v) for r in rs)
     with pytest.raises(ValueError):
         purchases.clustered_sorted_pairs(spark, data_dir, num_files=0)
+
+
+def test_text_layouts_match_python_rendering(spark, data_dir):
+    from tests.test_functions import java_text
+
+    fr = {(r.u, r.v): r.freq for r in purchases.relative_freq_pairs(spark, data_dir).collect()}
+    expected = sorted(f"({u}:{v})\t{java_text(f)}" for (u, v), f in fr.items())
+    assert sorted(r.line for r in purchases.text_pair_shares(spark, data_dir).collect()) == expected
+
+    def stripe_text(m):
+        if not m:
+            return " }"
+        entries = sorted(m.items(), key=lambda kv: kv[0].encode("utf-8"))
+        return "{ " + ", ".join(f"{v}={java_text(x)}" for v, x in entries) + " }"
+
+    st = {r.u: r.stripe for r in purchases.relative_freq_stripes(spark, data_dir).collect()}
+    expected = sorted(f"{u}\t{stripe_text(m)}" for u, m in st.items())
+    assert sorted(r.line for r in purchases.text_stripes(spark, data_dir).collect()) == expected
+
+    hm = {r.host: r.avg_bytes for r in access.host_mean_bytes(spark, data_dir).collect()}
+    expected = sorted(f"{h}\t{java_text(a)}" for h, a in hm.items())
+    assert sorted(r.line for r in access.text_host_means(spark, data_dir).collect()) == expected
