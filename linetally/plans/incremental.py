@@ -19,13 +19,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linetally.functions.text import is_visible_file
 from linetally.operators import graph, logs, words
 from linetally.operators import sequences as seq
-from linetally.plans.common import batch_days, visible, with_file_day
+from linetally.plans.common import utc_day, visible
 from linetally.session import new_run_dir
+from linetally.sources.lines import read_table
 from linetally.sources.state import VersionedTable
 
 
+def _file_batches(spark: SparkSession, data_dir: str, dataset: str) -> list[tuple[str, list[str]]]:
+    """Visible files of ``dataset`` grouped by the UTC day they were written, oldest first.
+
+    This reads the folder listing (one row per file), not the lines.
+    """
+    files = (
+        read_table(spark, data_dir, "input_files")
+        .where((F.col("dataset") == dataset) & is_visible_file("path"))
+        .select("path", utc_day("modified_at").alias("day"))
+        .collect()
+    )
+    by_day: dict[str, list[str]] = {}
+    for row in files:
+        by_day.setdefault(str(row.day), []).append(row.path)
+    return sorted((day, sorted(paths)) for day, paths in by_day.items())
+
+
 def _run_batches(
     spark: SparkSession,
     data_dir: str,
@@ -35,17 +54,17 @@ def _run_batches(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     stop_after: int | None,
 ) -> int:
-    lines = with_file_day(spark, data_dir, visible(spark, data_dir, dataset))
+    lines = visible(spark, data_dir, dataset)
     done = set(table.committed_batches())
     applied = 0
-    for day in batch_days(lines):
-        batch = str(day)
-        if batch in done:
+    for day, paths in _file_batches(spark, data_dir, dataset):
+        if day in done:
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        part = batch_result(lines.where(F.col("batch_day") == F.lit(day)).drop("batch_day"), batch)
-        table.apply(batch, lambda current, part=part: merge(current, part))
+        # The file list reaches the Parquet scan as a pushed-down IN filter.
+        part = batch_result(lines.where(F.col("file_path").isin(paths)), day)
+        table.apply(day, lambda current, part=part: merge(current, part))
         applied += 1
     return applied
 
