@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from linetally.operators import sequences as seq
 from tests.conftest import lines_df
 
-# The purchase sample of the original pair and stripe jobs (note the double space).
+# Two purchase histories used throughout (note the double space in the second).
 SAMPLE = [
     "B11 C31 D76 A12 B11 C31 D76 C31 A10 B12 D76 C31",
     "D76 D76 B12 B11 C31 D76 B12  C31 B11 A12 C31 B12",

@@ -1,7 +1,7 @@
 from linetally.operators import sketches, words
 from tests.conftest import lines_df
 
-# The sample corpus of the original word count job.
+# A small corpus of six lines.
 SAMPLE = [
     "one six three",
     "two three five",
