@@ -46,6 +46,7 @@ SAME_AS = {
     "in_mapper_host_mean_bytes_job": (access.in_mapper_host_mean_bytes_job, "host_mean_bytes"),
     "merge_stripes": (purchases.merge_stripes, "stripe_counts"),
     "relative_freq_pairs_job": (purchases.relative_freq_pairs_job, "pair_shares"),
+    "clustered_sorted_pairs": (purchases.clustered_sorted_pairs, "pair_shares_ranked"),
     "relative_freq_stripes_job": (purchases.relative_freq_stripes_job, "relative_freq_stripes"),
     "relative_freq_hybrid_job": (purchases.relative_freq_hybrid_job, "pairs_to_stripes"),
     "mutual_friends_job": (friends.mutual_friends_job, "mutual_friends"),
