@@ -141,3 +141,17 @@ def test_text_layouts_match_python_rendering(spark, data_dir):
     hm = {r.host: r.avg_bytes for r in access.host_mean_bytes(spark, data_dir).collect()}
     expected = sorted(f"{h}\t{java_text(a)}" for h, a in hm.items())
     assert sorted(r.line for r in access.text_host_means(spark, data_dir).collect()) == expected
+
+
+def test_approximate_words_within_stated_bounds(spark, data_dir):
+    exact = {r.word: r.n for r in corpus.word_count(spark, data_dir).collect()}
+    est = corpus.approx_distinct_words(spark, data_dir).collect()[0].distinct_words
+    assert abs(est - len(exact)) <= 0.02 * len(exact)
+    total = sum(exact.values())
+    heavy = {r.word: r.share for r in corpus.approx_heavy_words(spark, data_dir).collect()}
+    for word, share in heavy.items():
+        assert exact[word] / total >= 0.0005
+        assert abs(share - exact[word] / total) <= 0.1 * exact[word] / total
+    for word, n in exact.items():
+        if n / total >= 0.001:
+            assert word in heavy
