@@ -39,11 +39,6 @@ def with_file_day(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataF
     return lines.join(files, "file_path")
 
 
-def batch_days(lines_with_day: DataFrame) -> list:
-    """The distinct batch days, oldest first (one entry per day, not per row)."""
-    return [r.batch_day for r in lines_with_day.select("batch_day").distinct().orderBy("batch_day").collect()]
-
-
 def materialise(spark: SparkSession, df: DataFrame, name: str = "result") -> DataFrame:
     """Compute ``df`` once into a Parquet table of the run folder and read it back.
 

@@ -1,7 +1,6 @@
 import random
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from linetally.functions import fields, java_double_string, strict_int, word_tokens, with_java_double_string
 
