@@ -6,8 +6,9 @@ state store, and each micro-batch emits the keys it changed (update mode).  A
 ``foreachBatch`` sink appends those rows to an
 :class:`~linetally.sources.state.UpdateLog` under the micro-batch id, which it
 commits only after the rows are written; a replayed micro-batch is skipped.
-Mutual friends are not additive, so each micro-batch computes its own pairs
-and intersects them into a :class:`~linetally.sources.state.VersionedTable`.
+Mutual friends are not additive, so each micro-batch computes its own pairs,
+intersects them with the stored lists of those pairs and appends the result to
+the update log.
 
 The stream's checkpoint (source offsets and state) and the result tables live
 under ``state_dir``.  Calling a query again with the same ``state_dir``
@@ -27,7 +28,7 @@ from linetally.operators import graph, logs, words
 from linetally.operators import sequences as seq
 from linetally.session import new_run_dir
 from linetally.sources.lines import stream_table
-from linetally.sources.state import UpdateLog, VersionedTable
+from linetally.sources.state import UpdateLog
 
 
 def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], root: str, mode: str) -> None:
@@ -136,14 +137,22 @@ def streaming_stripe_counts(
 def streaming_mutual_friends(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Mutual friends over streamed friend lists, each pair's list narrowing: u, v, common."""
+    """Mutual friends over streamed friend lists, each pair's list narrowing: u, v, common.
+
+    A micro-batch computes its own pairs, intersects them with the stored
+    lists of the same pairs and appends only those pairs; the table is the
+    latest list of every pair.
+    """
     root = _root(spark, "streaming_mutual_friends", state_dir)
     src = stream_table(spark, data_dir, "friends", max_files_per_trigger)
-    table = VersionedTable(spark, f"{root}/result", "u string, v string, common array<string>")
+    log = UpdateLog(spark, f"{root}/result", "u string, v string, common array<string>", ["u", "v"])
 
     def sink(df: DataFrame, batch_id: int) -> None:
+        if str(batch_id) in set(log.committed_batches()):
+            return
         batch = graph.mutual_friends(graph.parse_adjacency(df))
-        table.apply(str(batch_id), lambda current: graph.merge_mutual_friends(current, batch))
+        stored = log.latest().join(batch.select("u", "v"), ["u", "v"], "left_semi")
+        log.append(str(batch_id), graph.merge_mutual_friends(stored, batch))
 
     _run(src, sink, root, "append")
-    return table.current()
+    return log.latest()
