@@ -26,8 +26,8 @@ from linetally.llm.frames import carried, map_texts
 
 SPACE = "▁"
 
-#: Encoded words remembered by a worker.
-REMEMBERED = 150_000
+#: Encoded words after which a worker starts to forget those it no longer meets.
+REMEMBERED = 200_000
 
 
 class Vocabulary:
@@ -38,6 +38,7 @@ class Vocabulary:
         self.content = [b""] * len(source)
         self.byte_ids = [source.unk_id()] * 256
         self.automaton = ahocorasick.Automaton()
+        self.singles = set()
         across = False
         for i in range(len(source)):
             piece = source.id_to_piece(i)
@@ -47,6 +48,7 @@ class Vocabulary:
             elif not (source.is_control(i) or source.is_unknown(i) or source.is_unused(i)):
                 self.content[i] = piece.replace(SPACE, " ").encode()
                 self.automaton.add_word(piece, (i, len(piece), -math.log(i + 1)))
+                self.singles |= {piece} if len(piece) == 1 else set()
                 across |= SPACE in piece.lstrip(SPACE) or ("\n" in piece and len(piece) > 1)
         if source.unk_id() in self.byte_ids:
             raise ValueError("the vocabulary has no pieces for single bytes")
@@ -56,33 +58,36 @@ class Vocabulary:
         # No piece reaches over the start of a word or a line end, so what lies between is encoded by itself.
         self.units = re.compile(r"[^▁]+|▁" if across else r" *[^ \n▁]+|[\n▁]| +")
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def _segment(self, unit: str) -> tuple[int, ...]:
         if unit == SPACE:
             return tuple(self.byte_ids[b] for b in SPACE.encode())
         unit = unit.replace(" ", SPACE)
-        best, last = [0.0] * (len(unit) + 1), [(0, 0)] * (len(unit) + 1)
-        reached = 0
-
-        def by_bytes(end: int) -> None:
-            for i in range(reached, end):
-                best[i + 1] = best[i] + self.byte_score * len(unit[i].encode())
-                last[i + 1] = (-1, 1)
-
-        for at, (piece, size, score) in self.automaton.iter(unit):
-            if at + 1 > reached:
-                by_bytes(at + 1)
-                reached = at + 1
-            total = best[reached - size] + score
-            if total > best[reached]:
-                best[reached], last[reached] = total, (piece, size)
-        by_bytes(len(unit))
+        best, last = [0.0] + [-math.inf] * len(unit), [None] * (len(unit) + 1)
+        # Characters that are no piece are reached by their bytes, as soon as all before them is settled.
+        odd = [i for i, c in enumerate(unit) if c not in self.singles] if not self.singles.issuperset(unit) else []
+        for at, found in self.automaton.iter(unit):
+            while odd and odd[0] < at:
+                self._by_bytes(unit, odd.pop(0), best, last)
+            _, size, score = found
+            total = best[at + 1 - size] + score
+            if total > best[at + 1]:
+                best[at + 1], last[at + 1] = total, found
+        for i in odd:
+            self._by_bytes(unit, i, best, last)
         ids, at = [], len(unit)
         while at:
-            piece, size = last[at]
+            piece, size, _ = last[at]
             at -= size
-            ids.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(unit[at].replace(SPACE, " ").encode())])
-        return tuple(reversed(ids))
+            ids.extend((piece,) if piece >= 0 else [self.byte_ids[b] for b in reversed(unit[at].encode())])
+        ids.reverse()
+        return tuple(ids)
+
+    def _by_bytes(self, unit: str, i: int, best: list[float], last: list) -> None:
+        total = best[i] + self.byte_score * len(unit[i].encode())
+        if total > best[i + 1]:
+            best[i + 1], last[i + 1] = total, (-1, 1, 0.0)
 
     def encode(self, text: str) -> array:
         """The ids of a text. As in SentencePiece, a space is put in front of the first word."""
@@ -90,12 +95,13 @@ class Vocabulary:
         for unit in self.units.findall(" " + text) if text else ():
             found = known.get(unit)
             if found is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                found = self._segment(unit)
+                found = self.older.get(unit) or self._segment(unit)
                 if len(unit) < 64:
                     known[unit] = found
             ids.extend(found)
+        if len(known) > REMEMBERED:
+            # Words in use are taken over from the older half, the others go with it.
+            self.older, self.known = known, {}
         return ids
 
     def decode(self, ids: Sequence[int]) -> str:
