@@ -20,7 +20,7 @@ DIMENSIONS = 6
 BITS = 5
 
 #: Vectors in a block, and queries whose true neighbours are searched to set the width.
-BLOCK = 2048
+BLOCK = 8192
 MEASURED = 100
 
 
@@ -149,8 +149,12 @@ def nearest_neighbours(vectors: DataFrame, id_column: str, vector_column: str, q
     count, longest = rows.agg(F.count("*"), F.max(length)).first()
     placed = _place(rows.select("id", "vector"), size, longest or 1.0)
     # Equal vectors can lie in several blocks: the id splits them.
-    ordered = placed.repartitionByRange(CURVES * (count // BLOCK + 1), "curve", "key", "id")
-    blocks = materialise(spark, ordered.withColumn("block", F.spark_partition_id().cast("long")), "blocks")
+    wanted = CURVES * (count // BLOCK + 1)
+    ordered = placed.repartitionByRange(wanted, "curve", "key", "id").withColumn("part", F.spark_partition_id())
+    blocks = materialise(spark, ordered, "blocks")
+    # Where the order came in more parts than wanted, neighbouring ones form a block.
+    parts = max(wanted, 1 + (blocks.agg(F.max("part")).first()[0] or 0))
+    blocks = blocks.withColumn("block", F.floor(F.col("part") * wanted / parts)).drop("part")
     ends = {r.curve: r for r in blocks.groupBy("curve").agg(F.min("block").alias("first"), F.max("block").alias("last")).collect()}  # a row a curve
     if not ends:
         return spark.createDataFrame([], "query_id bigint, rank int, id bigint, score double")
