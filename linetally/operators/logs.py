@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linetally.functions.text import strict_int
@@ -37,6 +37,13 @@ def split_log_line(df: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+def request_day(line: str) -> Column:
+    """UTC calendar day of a line's first [dd/Mon/yyyy:HH:MM:SS +hhmm], whatever the session's time zone."""
+    stamp = F.regexp_extract(line, r"\[([0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]", 1)
+    seconds = F.unix_seconds(F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
 def parse_access_log(df: DataFrame, line: str = "line", keep: Sequence[str] = KEEP) -> DataFrame:
     """Accepted lines: ``keep`` columns, ``host`` and ``bytes`` (int)."""
     parsed = split_log_line(df, line)

@@ -30,6 +30,15 @@ def host_bytes_state_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.average_state(parse_access_log(spark, data_dir), ["file_path", "host"])
 
 
+def host_bytes_state_by_request_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mergeable (sum, count) per UTC day of the request and host: request_day, host, total, n.
+
+    The day is that of the line's timestamp, its zone applied; null without a valid one.
+    """
+    lines = visible(spark, data_dir, "access").withColumn("request_day", logs.request_day("line"))
+    return logs.average_state(logs.parse_access_log(lines, keep=["request_day"]), ["request_day", "host"])
+
+
 def merge_host_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-host totals, counts and means merged from stored per-file states."""
     states = stored_partials(spark, "host_bytes_state_by_file", host_bytes_state_by_file(spark, data_dir))

@@ -32,11 +32,11 @@ def utc_day(ts: str) -> F.Column:
 
 
 def with_file_day(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
-    """Add ``batch_day``: the UTC day its file was written (``input_files.modified_at``)."""
+    """Add ``batch_day``: the UTC day its file was written (``input_files.modified_at``), null for unlisted files."""
     files = read_table(spark, data_dir, "input_files").select(
         F.col("path").alias("file_path"), utc_day("modified_at").alias("batch_day")
     )
-    return lines.join(files, "file_path")
+    return lines.join(files, "file_path", "left")
 
 
 def materialise(spark: SparkSession, df: DataFrame, name: str = "result") -> DataFrame:
@@ -64,11 +64,12 @@ def run_text_job(
 ) -> DataFrame:
     """Write a job's text lines, ``num_files`` files sorted by key, and return its rows.
 
+    A folder that this process wrote before is replaced; any other existing one is refused.
     ``result`` is computed once (checkpointed); ``lines`` must be derived from
     it and carry ``line`` plus the clustering and sort columns.
     """
     out = output_dir or new_run_dir(spark, name)
-    write_text_lines(lines, out, num_files=num_files, cluster_by=cluster_by, sort_by=sort_by, inputs=inputs)
+    write_text_lines(lines, out, num_files=num_files, cluster_by=cluster_by, sort_by=sort_by, inputs=inputs, replace=True)
     return result
 
 

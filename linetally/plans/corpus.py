@@ -31,10 +31,15 @@ def word_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_counts_by(visible(spark, data_dir, "corpus"), ["file_path"])
 
 
+def word_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partial counts per UTC day on which files were written: day, word, n."""
+    lines = with_file_day(spark, data_dir, visible(spark, data_dir, "corpus"))
+    return words.word_counts_by(lines.withColumnRenamed("batch_day", "day"), ["day"])
+
+
 def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus totals merged from stored per-day partial counts: word, n."""
-    lines = with_file_day(spark, data_dir, visible(spark, data_dir, "corpus"))
-    partials = stored_partials(spark, "word_counts_by_day", words.word_counts_by(lines, ["batch_day"]))
+    partials = stored_partials(spark, "word_counts_by_day", word_counts_by_day(spark, data_dir))
     return words.merge_counts(partials)
 
 

@@ -4,7 +4,7 @@ A batch is the set of visible files written on one UTC day (``modified_at`` in
 ``input_files``).  Batches are applied oldest first to a
 :class:`~linetally.sources.state.VersionedTable`: every batch writes a new
 version of the state table and then commits it in the table's log.  A rerun
-skips committed days, and a run stopped after any number of batches resumes
+skips committed files, files that land late on a committed day are merged as a new batch, and a run stopped after any number of batches resumes
 after the last committed one when called again with the same ``state_dir``.
 
 Merges are exact: counts and (sum, count) states add, and mutual-friend lists
@@ -13,7 +13,6 @@ intersect, so the final table equals the one computed over all files at once.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,27 +21,24 @@ from pyspark.sql import functions as F
 from linetally.functions.text import is_visible_file
 from linetally.operators import graph, logs, words
 from linetally.operators import sequences as seq
-from linetally.plans.common import utc_day, visible
+from linetally.plans.common import materialise, utc_day, visible
 from linetally.session import new_run_dir
 from linetally.sources.lines import read_table
-from linetally.sources.state import VersionedTable
+from linetally.sources.state import UpdateLog, VersionedTable
 
 
-def _file_batches(spark: SparkSession, data_dir: str, dataset: str) -> list[tuple[str, list[str]]]:
-    """Visible files of ``dataset`` grouped by the UTC day they were written, oldest first.
+def _new_files(spark: SparkSession, data_dir: str, dataset: str, table: VersionedTable) -> DataFrame:
+    """Visible files of ``dataset`` in no committed batch: file_path, day, batch.
 
-    This reads the folder listing (one row per file), not the lines.
+    The batch is named after its day and its files, so files that land late on a
+    committed day make a batch of their own.
     """
-    files = (
-        read_table(spark, data_dir, "input_files")
-        .where((F.col("dataset") == dataset) & is_visible_file("path"))
-        .select("path", utc_day("modified_at").alias("day"))
-        .collect()
-    )
-    by_day: dict[str, list[str]] = {}
-    for row in files:
-        by_day.setdefault(str(row.day), []).append(row.path)
-    return sorted((day, sorted(paths)) for day, paths in by_day.items())
+    files = read_table(spark, data_dir, "input_files").where((F.col("dataset") == dataset) & is_visible_file("path"))
+    files = files.select(F.col("path").alias("file_path"), utc_day("modified_at").alias("day"))
+    new = files.join(table.committed_files(), "file_path", "left_anti")
+    # The sum of the files' hashes doesn't depend on their order.
+    names = new.groupBy("day").agg(F.sum(F.xxhash64("file_path").cast("decimal(38,0)")).alias("files"))
+    return new.join(names, "day").select("file_path", "day", F.concat_ws("/", "day", F.col("files").cast("string")).alias("batch"))
 
 
 def _run_batches(
@@ -55,18 +51,13 @@ def _run_batches(
     stop_after: int | None,
 ) -> int:
     lines = visible(spark, data_dir, dataset)
-    done = set(table.committed_batches())
-    applied = 0
-    for day, paths in _file_batches(spark, data_dir, dataset):
-        if day in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        # The file list reaches the Parquet scan as a pushed-down IN filter.
-        part = batch_result(lines.where(F.col("file_path").isin(paths)), day)
-        table.apply(day, lambda current, part=part: merge(current, part))
-        applied += 1
-    return applied
+    new = materialise(spark, _new_files(spark, data_dir, dataset, table), "new-files")
+    batches = [r.batch for r in new.select("day", "batch").distinct().orderBy("day").collect()]  # a row a day
+    for batch in batches[:stop_after]:
+        files = new.where(F.col("batch") == batch).select("file_path")
+        part = batch_result(lines.join(files, "file_path", "left_semi"), batch)
+        table.apply(batch, lambda current, part=part: merge(current, part), files)
+    return len(batches[:stop_after])
 
 
 def incremental_word_count_upsert(
@@ -84,20 +75,25 @@ def incremental_word_count_upsert(
     return table.current()
 
 
+def rejected_lines_log(spark: SparkSession, state_dir: str) -> UpdateLog:
+    """The quarantine beside a host state table: ``all_rows()`` gives the rejected lines."""
+    schema = "file_path string, byte_offset bigint, line string, token string"
+    return UpdateLog(spark, f"{state_dir.rstrip('/')}/quarantine", schema, ["file_path", "byte_offset"])
+
+
 def incremental_host_state_upsert(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, stop_after: int | None = None
 ) -> DataFrame:
     """Per-host (sum, count) of response sizes upserted day by day: host, total, n, avg_bytes.
 
-    Each batch's rejected lines are written to ``<state_dir>/quarantine/<day>``.
+    Each batch's rejected lines are committed once to :func:`rejected_lines_log`.
     """
     root = state_dir or new_run_dir(spark, "incremental_host_state")
     table = VersionedTable(spark, root, "host string, total bigint, n bigint")
+    quarantine = rejected_lines_log(spark, root)
 
     def batch_state(lines: DataFrame, batch: str) -> DataFrame:
-        logs.rejected_log_lines(lines).write.mode("errorifexists").parquet(
-            f"{root.rstrip('/')}/quarantine/{batch}-{uuid.uuid4().hex}"
-        )
+        quarantine.append(batch, logs.rejected_log_lines(lines))
         return logs.average_state(logs.parse_access_log(lines))
 
     _run_batches(

@@ -56,21 +56,6 @@ def visible_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line").isNotNull() & is_visible_file("file_path"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than cores.
-
-    A small table in one Parquet row group is read by a single task, which
-    then also does all the work before the first shuffle (tokenising, or
-    generating the quadratic window pairs of long histories).  Round-robin
-    repartitioning hands that work to every core.  A table with at least one
-    partition per core, as any large table has, is returned untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_visible_lines(spark: SparkSession, data_dir: str, dataset: str = "access") -> DataFrame:
     """Read one input folder's lines as a folder reader sees them.
 
@@ -80,9 +65,9 @@ def read_visible_lines(spark: SparkSession, data_dir: str, dataset: str = "acces
     return visible_lines(read_line_table(spark, data_dir, dataset))
 
 
-def read_spread_lines(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """:func:`read_visible_lines`, spread over all cores (see :func:`spread`)."""
-    return spread(read_visible_lines(spark, data_dir, dataset))
+def read_spread_lines(spark: SparkSession, data_dir: str, dataset: str = "access") -> DataFrame:
+    """:func:`read_visible_lines`, dealt out by line, for work that grows faster than a line's length."""
+    return read_visible_lines(spark, data_dir, dataset).repartition("file_path", "byte_offset")
 
 
 def stream_table(spark: SparkSession, data_dir: str, dataset: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -36,7 +36,9 @@ class _CommitLog:
         """Committed batches, oldest first (a short list: one row per batch)."""
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(((r.batch, r.seq, r.path) for r in rows), key=lambda e: e[1])
 
@@ -66,8 +68,13 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(entries[-1][2])
 
-    def apply(self, batch: str, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Write ``merge(current)`` as the version of ``batch`` and commit it.
+    def committed_files(self) -> DataFrame:
+        """The input files of all committed batches: file_path."""
+        paths = [f"{path}-files" for _, _, path in self.log.entries()]
+        return self.spark.read.schema("file_path string").parquet(*paths) if paths else self.spark.createDataFrame([], "file_path string")
+
+    def apply(self, batch: str, merge: Callable[[DataFrame], DataFrame], files: DataFrame) -> bool:
+        """Write ``merge(current)`` as the version of ``batch`` and commit it with its input files.
 
         A batch already committed is skipped; returns whether it was applied.
         """
@@ -77,6 +84,7 @@ class VersionedTable:
         seq = entries[-1][1] + 1 if entries else 0
         path = self.log.new_path("versions", seq)
         merge(self.current()).write.parquet(path)
+        files.select("file_path").write.parquet(f"{path}-files")
         self.log.record(batch, seq, path)
         return True
 

@@ -48,3 +48,9 @@ def test_merged_states_equal_one_pass(spark):
     merged = logs.merge_averages(logs.average_state(parsed, ["file_path", "host"]).select("host", "total", "n"))
     got = {r.host: (r.total, r.n, r.avg_bytes) for r in merged.collect()}
     assert got == {"10.0.0.1": (351, 2, 175.5), "10.0.0.2": (0, 1, 0.0)}
+
+
+def test_request_day_applies_the_zone(spark):
+    lines = ["x [30/Mar/2026:22:00:00 -0500] 1", "x [30/Mar/2026:22:00:00 +0000] [01/Jan/2020:00:00:00 +0000]", "x [99/Mar/2026:22:00:00 +0000]", "x"]
+    days = lines_df(spark, lines).orderBy("byte_offset").select(logs.request_day("line")).collect()
+    assert [str(d[0]) for d in days] == ["2026-03-31", "2026-03-30", "None", "None"]

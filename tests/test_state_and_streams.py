@@ -67,16 +67,17 @@ def inputs(spark, tmp_dir):
 def test_versioned_table_skips_committed_and_ignores_failed(spark, tmp_dir):
     t = VersionedTable(spark, os.path.join(tmp_dir, "t"), "k string, n bigint")
     part = spark.createDataFrame([("a", 1)], "k string, n bigint")
-    assert t.apply("d1", lambda cur: words.merge_counts(cur.unionByName(part), ["k"]))
-    assert not t.apply("d1", lambda cur: words.merge_counts(cur.unionByName(part), ["k"]))
+    files = spark.createDataFrame([("f",)], "file_path string")
+    assert t.apply("d1", lambda cur: words.merge_counts(cur.unionByName(part), ["k"]), files)
+    assert not t.apply("d1", lambda cur: words.merge_counts(cur.unionByName(part), ["k"]), files)
 
     def broken(cur):
         raise RuntimeError("stopped")
 
     with pytest.raises(RuntimeError):
-        t.apply("d2", broken)
+        t.apply("d2", broken, files)
     assert t.committed_batches() == ["d1"]
-    assert t.apply("d2", lambda cur: words.merge_counts(cur.unionByName(part), ["k"]))
+    assert t.apply("d2", lambda cur: words.merge_counts(cur.unionByName(part), ["k"]), files)
     assert as_dict(t.current(), ["k"], ["n"]) == {("a",): (2,)}
 
 
@@ -108,7 +109,35 @@ def test_incremental_host_state_and_quarantine(spark, inputs, tmp_dir):
     parsed = logs.parse_access_log(all_lines(spark, inputs, "access"))
     expected = logs.merge_averages(logs.average_state(parsed))
     assert as_dict(final, ["host"], ["total", "n", "avg_bytes"]) == as_dict(expected, ["host"], ["total", "n", "avg_bytes"])
-    rejected = spark.read.parquet(os.path.join(state, "quarantine", "*"))
+    rejected = incremental.rejected_lines_log(spark, state).all_rows()
+    assert rejected.count() == logs.rejected_log_lines(all_lines(spark, inputs, "access")).count()
+
+
+def test_late_file_of_a_committed_day_is_merged(spark, tmp_dir):
+    day = dt.datetime(2026, 3, 1, 12)
+    lines = [("corpus/a", 0, "x x"), ("corpus/b", 0, "x y")]
+    state = os.path.join(tmp_dir, "state")
+    for n in (1, 2):
+        folder = os.path.join(tmp_dir, f"data{n}")
+        files = [(path, "corpus", 1, day) for path, _, _ in lines[:n]]
+        spark.createDataFrame(files, "path string, dataset string, size_bytes bigint, modified_at timestamp").write.parquet(f"{folder}/input_files.parquet")
+        spark.createDataFrame(lines[:n], "file_path string, byte_offset bigint, line string").write.parquet(f"{folder}/corpus_lines.parquet")
+        found = incremental.incremental_word_count_upsert(spark, folder, state_dir=state)
+    assert as_dict(found, ["word"], ["n"]) == {("x",): (3,), ("y",): (1,)}
+
+
+def test_stop_before_the_commit_quarantines_lines_once(spark, inputs, tmp_dir, monkeypatch):
+    state = os.path.join(tmp_dir, "stopped")
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionedTable, "apply", stop)
+        with pytest.raises(InterruptedError):
+            incremental.incremental_host_state_upsert(spark, inputs, state_dir=state)
+    incremental.incremental_host_state_upsert(spark, inputs, state_dir=state)
+    rejected = incremental.rejected_lines_log(spark, state).all_rows()
     assert rejected.count() == logs.rejected_log_lines(all_lines(spark, inputs, "access")).count()
 
 
