@@ -27,7 +27,7 @@ from linetally.llm.frames import carried, map_texts
 SPACE = "▁"
 
 #: Encoded words after which a worker starts to forget those it no longer meets.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 class Vocabulary:
