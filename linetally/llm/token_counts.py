@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.llm.frames import map_texts
+from linetally.plans.common import materialise
 
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,6 +49,8 @@ def length_histogram(docs: DataFrame, text_column: str, rank_file: str) -> DataF
     Null and empty texts count as documents of no tokens. An empty table gives an empty result.
     """
     lengths = add_token_counts(docs, text_column, [], rank_file).groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    # Written once, so that no text is encoded twice.
+    lengths = materialise(docs.sparkSession, lengths, "lengths")
     lengths = lengths.withColumn("stride", F.floor(F.col("n_tokens") / STRIDE))
     # Sums run within strides; a stride starts from the total of those before it.
     before = Window.orderBy("stride").rowsBetween(Window.unboundedPreceding, -1)
