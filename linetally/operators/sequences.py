@@ -189,6 +189,19 @@ def pairs_to_stripes(counts: DataFrame) -> DataFrame:
     return _stripes(counts, "n", None, shares=True)
 
 
+def share_entries(counts: DataFrame, anchor_items: DataFrame | None = None) -> DataFrame:
+    """The entries of share maps as rows: ``u``, ``v``, ``freq``; each anchor item adds a row with null ``v``."""
+    shares = relative_freq_pairs(counts).select("u", "v", "freq")
+    if anchor_items is None:
+        return shares
+    return shares.unionByName(anchor_items.select("u"), allowMissingColumns=True)
+
+
+def fold_shares(entries: DataFrame) -> DataFrame:
+    """Fold :func:`share_entries` into one share map per u: ``u``, ``stripe``."""
+    return _stripes(entries, "freq", None)
+
+
 def explode_stripes(stripes: DataFrame, keys: Sequence[str] = ("u",)) -> DataFrame:
     """Flatten stripes to ``keys``, ``v``, ``x``; an empty map gives one row with null v."""
     return stripes.select(*keys, F.explode_outer("stripe").alias("v", "x"))

@@ -3,20 +3,15 @@
 Distinct words use Spark's HyperLogLog++ (``approx_count_distinct``), whose
 registers merge across tasks without shuffling any word.
 
-Heavy hitters use Misra-Gries summaries.  Each task counts its words and keeps
-only those above the (k+1)-th largest count, lowering every kept count by it;
-summaries from all tasks are added.  A word's summed estimate undercounts its
-true count by at most N / (k + 1), N the number of word occurrences, and never
-overcounts.  Only k rows per task cross the shuffle, however many distinct
-words the corpus holds.
+Heavy hitters use Spark's frequent-item sketches. A sketch is built in every task and
+merged in two steps, first within buckets of tasks, so no task merges them all. Only
+sketches cross the shuffle, however many distinct words the corpus holds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,44 +24,23 @@ def approx_distinct_words(lines: DataFrame, text: str = "line", rsd: float = 0.0
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for pdf in batches:
-            c = pdf["word"].value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
-        if counts is None or counts.empty:
-            return
-        counts = _reduce(counts, k)
-        yield pd.DataFrame({"word": counts.index.astype(object), "n": counts.values.astype("int64")})
-
-    return summarise
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    # Keep the counters above the (k+1)-th largest, lowered by it.
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def heavy_words(lines: DataFrame, text: str = "line", min_share: float = 0.001, max_error: float = 0.00005) -> DataFrame:
+def heavy_words(
+    lines: DataFrame, text: str = "line", min_share: float = 0.001, max_error: float = 0.00005, buckets: int = 256
+) -> DataFrame:
     """Frequent words with estimated shares: ``word``, ``share``.
 
-    Summaries keep k = 1 / ``max_error`` counters per task, so each estimated
-    share is at most ``max_error`` below the true share and never above it.
-    A word is reported when its estimate reaches ``min_share - max_error``:
-    every word with share >= ``min_share`` appears, and none with share below
-    ``min_share - max_error`` does.
+    Estimates are off by at most ``max_error``. Every word whose share is at least
+    ``min_share`` appears, and none below ``min_share - 2 * max_error`` does.
     """
-    k = int(math.ceil(1.0 / max_error))
+    # A sketch with m counters is off by at most 3.5 / m, and uses three quarters of them.
+    tracked = math.ceil(0.75 * 3.5 / max_error)
+    most = math.ceil(1 / (min_share - 2 * max_error))
     words = lines.select(F.explode(word_tokens(text)).alias("word"))
-    total = words.agg(F.count(F.lit(1)).alias("N"))
-    summaries = words.mapInPandas(_misra_gries(k), "word string, n long")
-    merged = summaries.groupBy("word").agg(F.sum("n").alias("n"))
-    est = merged.select("word", (F.col("n") / total.scalar()).alias("share"))
-    return est.where(F.col("share") >= min_share - max_error)
+    sketches = words.groupBy((F.spark_partition_id() % buckets).alias("bucket")).agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("n")
+    )
+    # Grouped, because there is no sketch to estimate from without any word.
+    whole = sketches.groupBy(F.lit(0).alias("all")).agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"), F.sum("n").alias("n"))
+    found = whole.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("found"), "n")
+    shares = found.select(F.col("found.item").alias("word"), (F.col("found.count") / F.col("n")).alias("share"))
+    return shares.where(F.col("share") >= min_share - max_error)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linetally import jobs
 from linetally.functions.layouts import host_mean_lines
 from linetally.operators import logs
-from linetally.plans.common import input_path, materialise, run_text_job, stored_partials, visible
-from linetally.session import new_run_dir
+from linetally.plans.common import input_path, stored_partials, visible
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +39,16 @@ def host_bytes_state_by_request_day(spark: SparkSession, data_dir: str) -> DataF
     return logs.average_state(logs.parse_access_log(lines, keep=["request_day"]), ["request_day", "host"])
 
 
-def merge_host_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-host totals, counts and means merged from stored per-file states."""
-    states = stored_partials(spark, "host_bytes_state_by_file", host_bytes_state_by_file(spark, data_dir))
+def merge_host_means(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per-host totals, counts and means merged from stored per-file states: host, total, n, avg_bytes.
+
+    With a ``state_dir``, later calls read only files that have no state there.
+    """
+    states = stored_partials(
+        spark, "host_bytes_state_by_file", visible(spark, data_dir, "access"),
+        lambda lines: logs.average_state(logs.parse_access_log(lines), ["file_path", "host"]),
+        "file_path string, host string, total bigint, n bigint", state_dir=state_dir,
+    )
     return logs.merge_averages(states.select("host", "total", "n"))
 
 
@@ -50,38 +57,19 @@ def text_host_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_mean_lines(host_mean_bytes(spark, data_dir)).select("line")
 
 
-def _report_rejects(spark: SparkSession, name: str, lines: DataFrame, report_dir: str | None) -> None:
-    out = report_dir or new_run_dir(spark, f"{name}_rejects")
-    logs.rejected_log_lines(lines).write.parquet(out)
-
-
 def host_mean_bytes_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int = 1,
     rejects_dir: str | None = None,
 ) -> DataFrame:
     """Mean bytes per host written as ``host<TAB>mean`` text; rejected lines reported apart."""
-    lines = visible(spark, data_dir, "access")
-    _report_rejects(spark, "host_mean_bytes_job", lines, rejects_dir)
-    result = materialise(spark, logs.average_by_key(logs.parse_access_log(lines)))
-    return run_text_job(
-        spark, "host_mean_bytes_job", result, host_mean_lines(result),
-        cluster_by=["host"], sort_by=["host"], inputs=[input_path(data_dir, "access")],
-        output_dir=output_dir, num_files=num_files,
-    )
+    inputs = [input_path(data_dir, "access")]
+    return jobs.average_host_bytes(visible(spark, data_dir, "access"), output_dir, num_files, inputs, rejects_dir=rejects_dir)
 
 
 def in_mapper_host_mean_bytes_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int = 1,
     rejects_dir: str | None = None,
 ) -> DataFrame:
-    """Host means through per-split (sum, count) states merged by addition; same output."""
-    lines = visible(spark, data_dir, "access")
-    _report_rejects(spark, "in_mapper_host_mean_bytes_job", lines, rejects_dir)
-    states = logs.average_state(logs.parse_access_log(lines), ["file_path", "host"])
-    merged = logs.merge_averages(states.select("host", "total", "n")).select("host", "avg_bytes")
-    result = materialise(spark, merged)
-    return run_text_job(
-        spark, "in_mapper_host_mean_bytes_job", result, host_mean_lines(result),
-        cluster_by=["host"], sort_by=["host"], inputs=[input_path(data_dir, "access")],
-        output_dir=output_dir, num_files=num_files,
-    )
+    """Host means through (sum, count) states per file merged by addition; same output."""
+    inputs = [input_path(data_dir, "access")]
+    return jobs.average_host_bytes(visible(spark, data_dir, "access"), output_dir, num_files, inputs, True, rejects_dir)

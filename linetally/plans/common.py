@@ -1,15 +1,16 @@
-"""Shared pieces of the query plans: inputs, batching by day, job output."""
+"""Shared pieces of the query plans: inputs, batching by day, stored tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.session import new_run_dir
 from linetally.sources.lines import LINE_TABLES, read_spread_lines, read_table, read_visible_lines, table_path
-from linetally.sources.text import write_text_lines
+from linetally.sources.state import UpdateLog
 
 
 def visible(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
@@ -50,31 +51,22 @@ def materialise(spark: SparkSession, df: DataFrame, name: str = "result") -> Dat
     return spark.read.parquet(path)
 
 
-def run_text_job(
+def stored_partials(
     spark: SparkSession,
     name: str,
-    result: DataFrame,
     lines: DataFrame,
-    *,
-    cluster_by: Sequence[str],
-    sort_by: Sequence[str],
-    inputs: Sequence[str],
-    output_dir: str | None,
-    num_files: int,
+    partials: Callable[[DataFrame], DataFrame],
+    schema: str,
+    partition_by: Sequence[str] = (),
+    state_dir: str | None = None,
 ) -> DataFrame:
-    """Write a job's text lines, ``num_files`` files sorted by key, and return its rows.
+    """Partial summaries of all ``lines``, stored under ``state_dir`` (a new run folder by default).
 
-    A folder that this process wrote before is replaced; any other existing one is refused.
-    ``result`` is computed once (checkpointed); ``lines`` must be derived from
-    it and carry ``line`` plus the clustering and sort columns.
+    Only the lines of files not summarised there before are read; what is stored is taken as it is.
     """
-    out = output_dir or new_run_dir(spark, name)
-    write_text_lines(lines, out, num_files=num_files, cluster_by=cluster_by, sort_by=sort_by, inputs=inputs, replace=True)
-    return result
-
-
-def stored_partials(spark: SparkSession, name: str, partials: DataFrame) -> DataFrame:
-    """Write a partial-summary table to the run folder and read it back."""
-    path = new_run_dir(spark, name)
-    partials.write.parquet(path)
-    return spark.read.parquet(path)
+    log = UpdateLog(spark, state_dir or new_run_dir(spark, name), schema, [], partition_by)
+    new = lines.join(log.committed_files(), "file_path", "left_anti")
+    files = new.select("file_path").distinct()
+    if not files.isEmpty():
+        log.append(uuid.uuid4().hex, partials(new), files)
+    return log.all_rows().drop("_seq")

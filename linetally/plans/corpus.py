@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linetally import jobs
 from linetally.functions.layouts import word_count_lines
 from linetally.operators import sketches, words
 from linetally.plans.common import (
     input_path,
-    materialise,
-    run_text_job,
     stored_partials,
     visible,
     with_file_day,
@@ -31,15 +30,24 @@ def word_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_counts_by(visible(spark, data_dir, "corpus"), ["file_path"])
 
 
+def _lines_with_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_file_day(spark, data_dir, visible(spark, data_dir, "corpus")).withColumnRenamed("batch_day", "day")
+
+
 def word_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial counts per UTC day on which files were written: day, word, n."""
-    lines = with_file_day(spark, data_dir, visible(spark, data_dir, "corpus"))
-    return words.word_counts_by(lines.withColumnRenamed("batch_day", "day"), ["day"])
+    return words.word_counts_by(_lines_with_day(spark, data_dir), ["day"])
+
 
+def merge_word_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Corpus totals merged from stored partial counts, one partition per day: word, n.
 
-def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corpus totals merged from stored per-day partial counts: word, n."""
-    partials = stored_partials(spark, "word_counts_by_day", word_counts_by_day(spark, data_dir))
+    With a ``state_dir``, later calls count only files that were not counted there before.
+    """
+    partials = stored_partials(
+        spark, "word_counts_by_day", _lines_with_day(spark, data_dir),
+        lambda lines: words.word_counts_by(lines, ["day"]), "day date, word string, n bigint", ["day"], state_dir,
+    )
     return words.merge_counts(partials)
 
 
@@ -54,33 +62,18 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words with share >= 0.001, from mergeable Misra-Gries summaries: word, share."""
+    """Words with share >= 0.001, from mergeable sketches: word, share."""
     return sketches.heavy_words(visible(spark, data_dir, "corpus"))
 
 
 def word_count_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int = 1) -> DataFrame:
     """Count words and write ``word<TAB>n`` text files sorted by word; returns (word, n)."""
-    result = materialise(spark, words.word_count(visible(spark, data_dir, "corpus")))
-    return run_text_job(
-        spark, "word_count_job", result, word_count_lines(result),
-        cluster_by=["word"], sort_by=["word"], inputs=[input_path(data_dir, "corpus")],
-        output_dir=output_dir, num_files=num_files,
-    )
+    return jobs.count_words(visible(spark, data_dir, "corpus"), output_dir, num_files, [input_path(data_dir, "corpus")])
 
 
 def in_mapper_word_count_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int = 1
 ) -> DataFrame:
-    """Word count through per-split partial counts merged by addition; same output as the plain job.
-
-    A split is an input file: partial counts per file are computed (and
-    pre-aggregated within every task), then added per word.
-    """
-    lines = visible(spark, data_dir, "corpus")
-    partials = words.word_counts_by(lines, ["file_path"])
-    result = materialise(spark, words.merge_counts(partials))
-    return run_text_job(
-        spark, "in_mapper_word_count_job", result, word_count_lines(result),
-        cluster_by=["word"], sort_by=["word"], inputs=[input_path(data_dir, "corpus")],
-        output_dir=output_dir, num_files=num_files,
-    )
+    """Word count through partial counts per file merged by addition; same output as the plain job."""
+    inputs = [input_path(data_dir, "corpus")]
+    return jobs.count_words(visible(spark, data_dir, "corpus"), output_dir, num_files, inputs, by_file=True)

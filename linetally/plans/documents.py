@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.operators import words
-from linetally.plans.common import stored_partials
+from linetally.plans.common import materialise
 from linetally.sources.lines import read_table
 
 
@@ -25,5 +25,5 @@ def documents_word_counts_by_source(spark: SparkSession, data_dir: str) -> DataF
 
 def merge_document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals merged from a stored table of per-source partial counts: word, n."""
-    partials = stored_partials(spark, "document_word_counts_by_source", documents_word_counts_by_source(spark, data_dir))
+    partials = materialise(spark, documents_word_counts_by_source(spark, data_dir), "document_word_counts_by_source")
     return words.merge_counts(partials)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.functions.layouts import pair_share_lines, stripe_lines
+from linetally import jobs
+from linetally.functions.layouts import pair_share_lines, stripe_lines, with_share_text
 from linetally.operators import sequences as seq
 from linetally.operators.layout import rank_within_files
-from linetally.plans.common import input_path, materialise, run_text_job, stored_partials, visible, visible_spread
+from linetally.plans.common import input_path, stored_partials, visible, visible_spread
 from linetally.session import new_run_dir
 
 
@@ -48,13 +49,22 @@ def stripe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return seq.stripe_counts(seq.pair_counts(seq.neighbour_pairs(h, keep=())), seq.anchors(h))
 
 
-def merge_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stripes merged from a stored table of per-file stripes: u, stripe."""
-    h = _histories(spark, data_dir)
+def _stripes_by_file(lines: DataFrame) -> DataFrame:
+    h = seq.item_arrays(lines, keep=("file_path",))
     pairs = seq.neighbour_pairs(h, keep=("file_path",))
     counts = pairs.groupBy("file_path", "u", "v").agg(F.count(F.lit(1)).alias("n"))
-    per_file = seq.stripe_counts(counts, seq.anchors(h, keep=("file_path",)), keys=("file_path", "u"))
-    stored = stored_partials(spark, "stripes_by_file", per_file)
+    return seq.stripe_counts(counts, seq.anchors(h, keep=("file_path",)), keys=("file_path", "u"))
+
+
+def merge_stripes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stripes merged from a stored table of per-file stripes: u, stripe.
+
+    With a ``state_dir``, later calls read only files that have no stripes there.
+    """
+    stored = stored_partials(
+        spark, "stripes_by_file", visible_spread(spark, data_dir, "purchases"), _stripes_by_file,
+        "file_path string, u string, stripe map<string, bigint>", state_dir=state_dir,
+    )
     return seq.merge_stripes(stored.select("u", "stripe"))
 
 
@@ -76,7 +86,9 @@ def text_pair_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stripes job's text lines: u TAB { v=share, ... }, empty maps as u TAB ' }'."""
-    return stripe_lines(relative_freq_stripes(spark, data_dir)).select("line")
+    h = _histories(spark, data_dir)
+    counts = seq.pair_counts(seq.neighbour_pairs(h, keep=()))
+    return stripe_lines(with_share_text(seq.share_entries(counts, seq.anchors(h)))).select("line")
 
 
 def clustered_sorted_pairs(
@@ -96,45 +108,25 @@ def clustered_sorted_pairs(
     return spark.read.parquet(out).select("u", "v", "freq", "file_no", "pos")
 
 
-def _job_counts(spark: SparkSession, data_dir: str):
-    h = _histories(spark, data_dir)
-    return h, seq.pair_counts(seq.neighbour_pairs(h, keep=()))
-
-
 def relative_freq_pairs_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int = 1
 ) -> DataFrame:
     """Shares written as ``(u:v)<TAB>share`` lines, each u in one file, sorted by (u, v)."""
-    _, counts = _job_counts(spark, data_dir)
-    result = materialise(spark, seq.relative_freq_pairs(counts).select("u", "v", "freq"))
-    return run_text_job(
-        spark, "relative_freq_pairs_job", result, pair_share_lines(result),
-        cluster_by=["u"], sort_by=["u", "v"], inputs=[input_path(data_dir, "purchases")],
-        output_dir=output_dir, num_files=num_files,
-    )
+    lines = visible_spread(spark, data_dir, "purchases")
+    return jobs.share_pairs(lines, output_dir, num_files, [input_path(data_dir, "purchases")])
 
 
 def relative_freq_stripes_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int = 1
 ) -> DataFrame:
     """One share map per item, empty maps kept, written as ``u<TAB>{ v=share, ... }`` lines."""
-    h, counts = _job_counts(spark, data_dir)
-    result = materialise(spark, seq.relative_freq_stripes(counts, seq.anchors(h)))
-    return run_text_job(
-        spark, "relative_freq_stripes_job", result, stripe_lines(result),
-        cluster_by=["u"], sort_by=["u"], inputs=[input_path(data_dir, "purchases")],
-        output_dir=output_dir, num_files=num_files,
-    )
+    lines = visible_spread(spark, data_dir, "purchases")
+    return jobs.share_stripes(lines, output_dir, num_files, [input_path(data_dir, "purchases")])
 
 
 def relative_freq_hybrid_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int = 1
 ) -> DataFrame:
     """Counts gathered as pairs, emitted as one share map per item with followers."""
-    _, counts = _job_counts(spark, data_dir)
-    result = materialise(spark, seq.pairs_to_stripes(counts))
-    return run_text_job(
-        spark, "relative_freq_hybrid_job", result, stripe_lines(result),
-        cluster_by=["u"], sort_by=["u"], inputs=[input_path(data_dir, "purchases")],
-        output_dir=output_dir, num_files=num_files,
-    )
+    lines = visible_spread(spark, data_dir, "purchases")
+    return jobs.share_stripes(lines, output_dir, num_files, [input_path(data_dir, "purchases")], empty=False)

@@ -42,12 +42,17 @@ class _CommitLog:
             return []
         return sorted(((r.batch, r.seq, r.path) for r in rows), key=lambda e: e[1])
 
+    def files(self) -> DataFrame:
+        """The input files that the committed batches name: file_path."""
+        paths = [f"{path}-files" for _, _, path in self.entries()]
+        return self.spark.read.schema("file_path string").parquet(*paths) if paths else self.spark.createDataFrame([], "file_path string")
+
     def record(self, batch: str, seq: int, path: str) -> None:
         row = self.spark.createDataFrame([(batch, seq, path)], _COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.commits)
 
-    def new_path(self, kind: str, seq: int) -> str:
-        return f"{self.root}/{kind}/{seq:08d}-{uuid.uuid4().hex}"
+    def new_path(self, kind: str, seq: int, prefix: str = "") -> str:
+        return f"{self.root}/{kind}/{prefix}{seq:08d}-{uuid.uuid4().hex}"
 
 
 class VersionedTable:
@@ -70,8 +75,7 @@ class VersionedTable:
 
     def committed_files(self) -> DataFrame:
         """The input files of all committed batches: file_path."""
-        paths = [f"{path}-files" for _, _, path in self.log.entries()]
-        return self.spark.read.schema("file_path string").parquet(*paths) if paths else self.spark.createDataFrame([], "file_path string")
+        return self.log.files()
 
     def apply(self, batch: str, merge: Callable[[DataFrame], DataFrame], files: DataFrame) -> bool:
         """Write ``merge(current)`` as the version of ``batch`` and commit it with its input files.
@@ -92,23 +96,31 @@ class VersionedTable:
 class UpdateLog:
     """A keyed table stored as per-batch updates; the latest update of a key wins."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
+        self.partition_by = list(partition_by)
         self.log = _CommitLog(spark, root)
 
     def committed_batches(self) -> list[str]:
         return [b for b, _, _ in self.log.entries()]
 
-    def append(self, batch: str, updates: DataFrame) -> bool:
-        """Store the rows of ``batch`` and commit them; a committed batch is skipped."""
+    def committed_files(self) -> DataFrame:
+        """The input files of all committed batches, where each was appended with its files: file_path."""
+        return self.log.files()
+
+    def append(self, batch: str, updates: DataFrame, files: DataFrame | None = None) -> bool:
+        """Store the rows of ``batch`` and commit them, with its input files if given; a committed batch is skipped."""
         entries = self.log.entries()
         if batch in {b for b, _, _ in entries}:
             return False
         seq = entries[-1][1] + 1 if entries else 0
-        path = self.log.new_path("updates", seq)
-        updates.withColumn("_seq", F.lit(seq).cast("long")).write.parquet(path)
+        # Partitioned updates are read as partitions of one table, so their folders are named like partitions.
+        path = self.log.new_path("updates", seq, "run=" if self.partition_by else "")
+        updates.withColumn("_seq", F.lit(seq).cast("long")).write.partitionBy(*self.partition_by).parquet(path)
+        if files is not None:
+            files.select("file_path").write.parquet(f"{path}-files")
         self.log.record(batch, seq, path)
         return True
 
@@ -117,7 +129,10 @@ class UpdateLog:
         entries = self.log.entries()
         if not entries:
             return self.spark.createDataFrame([], self.schema + ", _seq long")
-        return self.spark.read.schema(self.schema + ", _seq long").parquet(*[p for _, _, p in entries])
+        reader = self.spark.read.schema(self.schema + ", _seq long")
+        if self.partition_by:
+            reader = reader.option("basePath", f"{self.log.root}/updates")
+        return reader.parquet(*[p for _, _, p in entries]).drop("run")
 
     def latest(self) -> DataFrame:
         """The table: for each key, the values of its latest committed update."""

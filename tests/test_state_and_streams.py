@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linetally.operators import graph, logs, words
 from linetally.operators import sequences as seq
-from linetally.plans import incremental
+from linetally.plans import access, corpus, incremental, purchases
 from linetally.sources.state import UpdateLog, VersionedTable
 from linetally.streaming import queries as streaming
 
@@ -126,6 +126,28 @@ def test_late_file_of_a_committed_day_is_merged(spark, tmp_dir):
     assert as_dict(found, ["word"], ["n"]) == {("x",): (3,), ("y",): (1,)}
 
 
+def test_stored_partials_are_reused(spark, inputs, tmp_dir):
+    merges = {corpus.merge_word_counts: "word", access.merge_host_means: "host", purchases.merge_stripes: "u"}
+    for merge in merges:
+        merge(spark, inputs, state_dir=f"{tmp_dir}/{merge.__name__}").collect()
+    # What is stored already must not be read again: its lines are gone from the second folder.
+    later = os.path.join(tmp_dir, "later")
+    for dataset, table in TABLES.items():
+        rows = [(f"{dataset}/file-0.txt", 0, "never read 9"), (f"{dataset}/late.txt", 0, "h1 new 5")]
+        spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(f"{later}/{table}.parquet")
+    files = [("corpus/late.txt", "corpus", 1, dt.datetime(2026, 3, 1))]
+    spark.createDataFrame(files, "path string, dataset string, size_bytes bigint, modified_at timestamp").write.parquet(f"{later}/input_files.parquet")
+    both = os.path.join(tmp_dir, "both")
+    for dataset, table in TABLES.items():
+        late = spark.read.parquet(f"{later}/{table}.parquet").where("file_path like '%late.txt'")
+        all_lines(spark, inputs, dataset).unionByName(late).write.parquet(f"{both}/{table}.parquet")
+    spark.read.parquet(f"{inputs}/input_files.parquet").write.parquet(f"{both}/input_files.parquet")
+    for merge, key in merges.items():
+        got = merge(spark, later, state_dir=f"{tmp_dir}/{merge.__name__}")
+        values = [c for c in got.columns if c != key]
+        assert as_dict(got, [key], values) == as_dict(merge(spark, both), [key], values)
+
+
 def test_stop_before_the_commit_quarantines_lines_once(spark, inputs, tmp_dir, monkeypatch):
     state = os.path.join(tmp_dir, "stopped")
 

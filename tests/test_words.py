@@ -55,3 +55,8 @@ def test_heavy_words_bounds(spark):
             assert w in got and abs(got[w] - share) <= 0.1 * share
         if share < 0.0005:
             assert w not in got
+
+
+def test_heavy_words_of_no_words(spark):
+    assert sketches.heavy_words(lines_df(spark, ["", " "])).collect() == []
+    assert sketches.heavy_words(lines_df(spark, ["a b a a"])).count() == 2
