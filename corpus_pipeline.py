@@ -26,9 +26,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document of the smallest id. Rows without an id stay."""
-    copies = near_duplicates(docs, "doc_id", "text").where("id <> component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near copies, keep one row: that of the smallest id. Null ids come last.
+
+    Rows are told apart by a key of their own, so those that share an id or have none count as copies too.
+    """
+    # Written once: a key computed again could land on another row.
+    keyed = materialise(spark, docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")), "keyed")
+    groups = near_duplicates(keyed.select("key", "row.text"), "key", "text").select(F.col("id").alias("key"), "component")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = keyed.select("key", "row.doc_id").join(groups, "key").groupBy("component").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
