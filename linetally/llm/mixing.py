@@ -22,6 +22,9 @@ from linetally.plans.common import materialise
 
 DIMENSIONS = ("source", "language", "topic")
 
+#: Fitting ends where a sweep moves no share by more than this part of the tolerance.
+SETTLED = 1e-3
+
 
 def learn_topics(docs: DataFrame, text_column: str, topics: int = 8, most_texts: int = 2_000) -> np.ndarray:
     """Cluster texts by their words: at most about ``most_texts``, chosen by the hash of the text."""
@@ -49,16 +52,40 @@ def _described(docs: DataFrame, text_column: str, columns: Sequence[str], topics
     return map_texts(docs, text_column, columns, describe, "words bigint, topic bigint")
 
 
-def rake(cells: DataFrame, evenness: float, share: float, sweeps: int = 12, close: float = 0.01) -> DataFrame:
+def _rake_in_memory(cells: pa.Table, close: float) -> pa.Table:
+    """``rake``'s sweeps over few combinations."""
+    most, weight = cells["words"].to_numpy().astype(float), cells["weight"].to_numpy()
+    places, wanted = [], []
+    for name in DIMENSIONS:
+        places.append(cells[name].combine_chunks().dictionary_encode("encode").indices.to_numpy())
+        wanted.append(np.zeros(places[-1].max() + 1))
+        wanted[-1][places[-1]] = cells[f"{name}_words"].to_numpy()
+    off = [np.full(len(cells), np.inf)] * len(DIMENSIONS)
+    while True:
+        for own, words in zip(places, wanted, strict=True):
+            held = np.bincount(own, weight)
+            weight = np.minimum(most, weight * np.divide(words, held, out=np.ones(len(held)), where=held > 0)[own])
+        before, off = off, []
+        for own, words in zip(places, wanted, strict=True):
+            off.append((np.divide(np.bincount(own, weight), words, out=np.ones(len(words)), where=words > 0) - 1)[own])
+        if np.abs(off).max() <= close or np.abs(np.subtract(off, before)).max() <= close * SETTLED:
+            break
+    fitted = {f"{name}_off": o for name, o in zip(DIMENSIONS, off, strict=True)}
+    return pa.table({**{c: cells[c] for c in (*DIMENSIONS, "words")}, "weight": weight, **fitted})
+
+
+def rake(cells: DataFrame, evenness: float, share: float, close: float = 0.01, in_memory: int = 500_000) -> DataFrame:
     """Fit the weights of combinations to the wanted shares of every dimension.
 
     cells: source, language, topic and ``words``. A value that holds the share s of the
     words should hold one in proportion to s ** ``evenness``: 1 keeps the shares, 0 makes
     them all equal. Together the weights hold ``share`` of all words, and none holds more
-    words than there are. Adds ``weight`` (words to keep) and ``probability``.
+    words than there are. Adds ``weight`` (words to keep), ``probability`` and ``off``: by what
+    part of itself the share of the row's source, language and topic misses the wanted one.
 
-    Stops when no share is off by more than ``close`` of itself, or after ``sweeps``: shares
-    can't all be met where the words for them are missing.
+    Stops when no share of any dimension is off by more than ``close`` of itself. Where the words
+    for that are missing, it stops when further sweeps change nothing, and ``off`` tells what remains.
+    Up to ``in_memory`` combinations are fitted on the driver, more of them by Spark.
     """
     spark = cells.sparkSession
     total = cells.agg(F.sum("words")).first()[0] or 0
@@ -68,15 +95,25 @@ def rake(cells: DataFrame, evenness: float, share: float, sweeps: int = 12, clos
         sizes = sizes.select(F.col(name).alias("value"), (F.col("size") / whole * share * total).alias(f"{name}_words"))
         cells = cells.join(sizes, cells[name].eqNullSafe(sizes["value"])).drop("value")
     cells = materialise(spark, cells.withColumn("weight", F.col("words") * F.lit(float(share))), "cells")
-    for _ in range(sweeps):
-        for name in DIMENSIONS:
-            ratio = F.try_divide(F.col(f"{name}_words"), F.sum("weight").over(Window.partitionBy(name)))
-            cells = cells.withColumn("weight", F.least(F.col("words"), F.col("weight") * F.coalesce(ratio, F.lit(1.0))))
-        off = F.abs(F.try_divide(F.sum("weight").over(Window.partitionBy("source")), F.col("source_words")) - 1)
-        cells = materialise(spark, cells.withColumn("off", off), "cells")
-        if (cells.agg(F.max("off")).first()[0] or 0.0) <= close:
-            break
-    return cells.select(*DIMENSIONS, "words", "weight", F.coalesce(F.try_divide("weight", "words"), F.lit(1.0)).alias("probability"))
+    if 0 < cells.count() <= in_memory:
+        cells = materialise(spark, spark.createDataFrame(_rake_in_memory(cells.toArrow(), close)), "cells")
+    else:
+        cells = cells.withColumns({f"{name}_off": F.lit(float("inf")) for name in DIMENSIONS})
+        while True:
+            for name in DIMENSIONS:
+                ratio = F.try_divide(F.col(f"{name}_words"), F.sum("weight").over(Window.partitionBy(name)))
+                cells = cells.withColumn("weight", F.least(F.col("words"), F.col("weight") * F.coalesce(ratio, F.lit(1.0))))
+            for name in DIMENSIONS:
+                held = F.try_divide(F.sum("weight").over(Window.partitionBy(name)), F.col(f"{name}_words"))
+                cells = cells.withColumn(f"{name}_before", F.col(f"{name}_off")).withColumn(f"{name}_off", F.coalesce(held - 1, F.lit(0.0)))
+            cells = materialise(spark, cells, "cells")
+            off = F.greatest(*[F.abs(f"{name}_off") for name in DIMENSIONS])
+            moved = F.greatest(*[F.abs(F.col(f"{name}_off") - F.col(f"{name}_before")) for name in DIMENSIONS])
+            most_off, most_moved = cells.agg(F.max(off), F.max(moved)).first()
+            if (most_off or 0.0) <= close or most_moved <= close * SETTLED:
+                break
+    probability = F.coalesce(F.try_divide("weight", "words"), F.lit(1.0)).alias("probability")
+    return cells.select(*DIMENSIONS, "words", "weight", probability, F.struct(*[F.col(f"{name}_off").alias(name) for name in DIMENSIONS]).alias("off"))
 
 
 def mix_sources(
@@ -92,8 +129,9 @@ def mix_sources(
 ) -> DataFrame:
     """Decide for every document whether it belongs to the mix.
 
-    Returns ``row`` (a struct of ``columns``), ``words``, ``topic``, ``probability`` and ``kept``. The
-    decision depends on the id and the seed alone, so it is the same on every run, and
+    Returns ``row`` (a struct of ``columns``), ``words``, ``topic``, ``probability``, ``off`` and
+    ``kept``. ``off`` holds by what part of itself the share of the document's source, language and
+    topic misses the wanted one: at most 0.01 unless the words for it are missing. The decision depends on the id and the seed alone, so it is the same on every run, and
     repeated rows stay or go together.
 
     Null sources and languages are values of their own. Texts without words weigh nothing:
@@ -112,7 +150,7 @@ def mix_sources(
     found = _described(own, "text", ["source", "language", "draw", "row"], topics).select("row.*", "words", "topic")
     cells = found.groupBy(*DIMENSIONS).agg(F.sum("words").alias("words"))
     fitted = rake(materialise(spark, cells, "cells"), evenness, share)
-    fitted = fitted.select(*[F.col(c).alias(f"of_{c}") for c in DIMENSIONS], "probability")
+    fitted = fitted.select(*[F.col(c).alias(f"of_{c}") for c in DIMENSIONS], "probability", "off")
     same = [found[c].eqNullSafe(fitted[f"of_{c}"]) for c in DIMENSIONS]
     drawn = F.col("draw") / F.lit(2.0**64) + 0.5
-    return found.join(fitted, same).select("row", "words", "topic", "probability", (drawn < F.col("probability")).alias("kept"))
+    return found.join(fitted, same).select("row", "words", "topic", "probability", "off", (drawn < F.col("probability")).alias("kept"))

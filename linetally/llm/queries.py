@@ -47,7 +47,7 @@ def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to train on, so that no source, language or topic dominates."""
     docs = read_table(spark, data_dir, "documents")
     return mix_sources(docs, "doc_id", "text", "source", "lang", ["doc_id", "source", "lang"]).select(
-        "row.*", "words", "topic", "probability", "kept"
+        "row.*", "words", "topic", "probability", "off", "kept"
     )
 
 

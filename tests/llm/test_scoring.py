@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linetally.llm.language import identify_languages, learn_languages
-from linetally.llm.mixing import mix_sources
+from linetally.llm.mixing import DIMENSIONS, mix_sources, rake
 from linetally.llm.neighbours import hilbert_keys, nearest_neighbours
 from linetally.llm.pieces import decode_texts, encode_texts
 from linetally.llm.quality import judge_quality
@@ -90,6 +90,30 @@ def test_mix_moves_shares_towards_even_ones(docs):
     assert after.std() / after.mean() < before.std() / before.mean()
 
 
+@pytest.mark.parametrize("in_memory", [0, 1000])
+def test_raking_fits_every_dimension(spark, in_memory):
+    random = np.random.default_rng(9)
+    # Languages and topics depend on each other, sources on neither.
+    pairs = random.integers(1, 10, (4, 6)) ** 3
+    rows = [(f"s{s}", f"l{k}", t, int(1000 * (s + 1) * pairs[k, t])) for s in range(3) for k in range(4) for t in range(6)]
+    cells = spark.createDataFrame(rows, "source string, language string, topic bigint, words bigint")
+    fitted = rake(cells, 0.7, 0.3, in_memory=in_memory).toPandas()
+    for name in DIMENSIONS:
+        sums = fitted.groupby(name)[["words", "weight"]].sum()
+        wanted = sums.words**0.7 / (sums.words**0.7).sum() * 0.3 * fitted.words.sum()
+        assert (abs(sums.weight / wanted - 1) <= 0.0101).all()
+
+
+def test_raking_tells_what_remains_where_words_are_missing(spark):
+    # Equal shares of nearly all words can't be had from unequal sources.
+    rows = [(f"s{s}", f"l{k}", t, 1000 * (s + 1) * (k + t + 1)) for s in range(3) for k in range(2) for t in range(2)]
+    cells = spark.createDataFrame(rows, "source string, language string, topic bigint, words bigint")
+    short = rake(cells, 0.0, 0.9).toPandas()
+    held = short.groupby("source").weight.sum() / (0.3 * short.words.sum()) - 1
+    assert held.min() < -0.1
+    assert all(abs(r.off["source"] - held[r.source]) < 1e-6 for r in short.itertuples())
+
+
 def test_token_histogram_sums(docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     lengths = [r.n_tokens for r in add_token_counts(docs, "text", [], ranks).collect()]
