@@ -8,15 +8,17 @@ with the probability of its combination.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from linetally.llm.arrays import utf8, words
-from linetally.llm.centroids import BUCKETS, cluster, counts, folded_words, in_chunks, vectors
+from linetally.llm.arrays import lists, parts, words
+from linetally.llm.centroids import BUCKETS, cluster, folded_words, vectors
 from linetally.llm.frames import map_texts
 from linetally.plans.common import materialise
 
@@ -25,31 +27,97 @@ DIMENSIONS = ("source", "language", "topic")
 #: Fitting ends where a sweep moves no share by more than this part of the tolerance.
 SETTLED = 1e-3
 
+#: One as a fixed-point number, and grams compared with the topics at once.
+ONE = 2**20
+GRAMS = 1 << 18
 
-def learn_topics(docs: DataFrame, text_column: str, topics: int = 8, most_texts: int = 2_000) -> np.ndarray:
-    """Cluster texts by their words: at most about ``most_texts``, chosen by the hash of the text."""
-    texts = docs.select(F.col(f"`{text_column}`").cast("string").alias("text")).dropna()
-    share = (F.xxhash64("text") / F.lit(2.0**64) + 0.5) * texts.count() < most_texts
 
-    def fit(table: pa.Table) -> pa.Table:
-        found = np.concatenate([counts(folded_words, *own) for own in in_chunks(*utf8(table.sort_by("text")["text"]))])
-        return pa.table({"centre": cluster(vectors(found, np.ones(BUCKETS)), topics).tolist()})
+def _grams(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each text's words as a sorted list of numbers: how often a bucket occurs, times BUCKETS, plus the bucket."""
+    bucket, owner = folded_words(data, offsets)
+    found, times = np.unique(owner * BUCKETS + bucket, return_counts=True)
+    return lists(pa.int64(), times * BUCKETS + found % BUCKETS, np.searchsorted(found, np.arange(len(offsets)) * BUCKETS))
 
-    found = texts.where(share).select("text", F.lit(0).alias("all")).groupBy("all").applyInArrow(fit, "centre array<double>").collect()
-    return np.array([r.centre for r in found], np.float32).reshape(len(found), BUCKETS)
 
+def _unlist(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column without nulls, and where each list starts."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(column).to_numpy(), dtype=np.int64))
 
-def _described(docs: DataFrame, text_column: str, columns: Sequence[str], topics: np.ndarray) -> DataFrame:
-    """``row``, the number of words and the nearest topic of each text."""
 
-    def describe(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-        nearest = [np.zeros(0, np.int64)]
-        for own in in_chunks(data, offsets):
-            likeness = vectors(counts(folded_words, *own), np.ones(BUCKETS)) @ topics.T
-            nearest.append(likeness.argmax(axis=1) if len(topics) else np.zeros(len(likeness), np.int64))
-        return {"words": np.diff(words(data, offsets)[2]), "topic": np.concatenate(nearest)}
+def _nearest(column: pa.Array, centres: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some texts at a time: the nearest centre and the length of each, and the owner and bucket of each gram with its weight.
 
-    return map_texts(docs, text_column, columns, describe, "words bigint, topic bigint")
+    Products are summed as integers, so a text gets the same centre whatever it is read with.
+    """
+    grams, offsets = _unlist(column)
+    whole = np.rint(centres.T * ONE).astype(np.int64)
+    for i, j in parts(offsets, GRAMS):
+        own, at = grams[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
+        bucket, weight = own % BUCKETS, np.log1p(own // BUCKETS)
+        filled = np.flatnonzero(np.diff(at))
+        nearest, likeness, length = np.zeros(j - i, np.int64), np.zeros(j - i), np.ones(j - i)
+        if len(filled) and len(centres):
+            products = np.add.reduceat(np.rint(weight * ONE).astype(np.int64)[:, None] * whole[bucket], at[filled])
+            length[filled] = np.sqrt(np.add.reduceat(weight**2, at[filled]))
+            nearest[filled], likeness[filled] = products.argmax(axis=1), products.max(axis=1) / ONE**2 / length[filled]
+        owner = np.repeat(np.arange(j - i), np.diff(at))
+        yield nearest, likeness, nearest[owner] * BUCKETS + bucket, weight / length[owner]
+
+
+def learn_topics(texts: DataFrame, topics: int = 8, first_texts: int = 2_000) -> np.ndarray:
+    """Cluster all texts by their words, given as ``grams``.
+
+    The centroids start from about ``first_texts`` distinct texts, chosen by hash. Each round then
+    moves them to the mean of all texts nearest to them, until texts are hardly nearer than before.
+    """
+    texts = texts.where("size(grams) > 0").select("grams", F.xxhash64("grams").alias("draw"))
+    distinct = texts.agg(F.approx_count_distinct("draw")).first()[0]
+
+    def start(table: pa.Table) -> pa.Table:
+        grams, offsets = _unlist(table.sort_by("draw")["grams"])
+        points = np.zeros((len(table), BUCKETS), np.int64)
+        points[np.repeat(np.arange(len(table)), np.diff(offsets)), grams % BUCKETS] = grams // BUCKETS
+        return pa.table({"centre": cluster(vectors(points, np.ones(BUCKETS)), topics).tolist()})
+
+    some = texts.where((F.col("draw") / F.lit(2.0**64) + 0.5) * distinct < first_texts).distinct()
+    found = some.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(start, "centre array<double>").collect()
+    centres, before = np.array([r.centre for r in found]).reshape(len(found), BUCKETS), 0
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.size + 1)
+        for batch in batches:
+            for _, likeness, cell, weight in _nearest(batch.column("grams"), centres):
+                # Whole numbers add up to the same in any order.
+                sums[:-1] += np.bincount(cell, np.rint(weight * ONE), centres.size)
+                sums[-1] += np.rint(likeness * ONE).sum()
+        yield pa.RecordBatch.from_pydict({"cell": np.arange(len(sums)), "total": sums.astype(np.int64)})
+
+    while len(centres):
+        summed = texts.select("grams").mapInArrow(total, "cell bigint, total bigint").groupBy("cell").agg(F.sum("total").alias("total"))
+        summed = summed.toArrow().sort_by("cell")["total"].to_numpy()  # a number for each topic and bucket
+        sums = summed[:-1].reshape(centres.shape) / ONE
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-9), centres)
+        if summed[-1] <= before * 1.001:
+            break
+        before = summed[-1]
+    return centres
+
+
+def _describe(data: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+    return {"words": np.diff(words(data, offsets)[2]), "grams": _grams(data, offsets)}
+
+
+def _with_topics(described: DataFrame, topics: np.ndarray) -> DataFrame:
+    """The nearest topic of each text instead of its grams."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearest = [np.zeros(0, np.int64), *(found[0] for found in _nearest(batch.column("grams"), topics))]
+            yield batch.drop_columns("grams").append_column("topic", pa.array(np.concatenate(nearest)))
+
+    return described.mapInArrow(assign, T.StructType([*described.drop("grams").schema, T.StructField("topic", T.LongType())]))
 
 
 def _rake_in_memory(cells: pa.Table, close: float) -> pa.Table:
@@ -139,7 +207,6 @@ def mix_sources(
     table gives an empty result.
     """
     spark = docs.sparkSession
-    topics = learn_topics(docs, text_column)
     own = docs.select(
         F.col(f"`{source_column}`").cast("string").alias("source"),
         F.col(f"`{language_column}`").cast("string").alias("language"),
@@ -147,8 +214,12 @@ def mix_sources(
         F.col(f"`{text_column}`").alias("text"),
         F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
     )
-    found = _described(own, "text", ["source", "language", "draw", "row"], topics).select("row.*", "words", "topic")
-    cells = found.groupBy(*DIMENSIONS).agg(F.sum("words").alias("words"))
+    # Written once, so that no text is split into words again.
+    described = map_texts(own, "text", ["source", "language", "draw", "row"], _describe, "words bigint, grams array<bigint>")
+    described = materialise(spark, described.select("row.*", "words", "grams"), "described")
+    topics = learn_topics(described)
+    found = _with_topics(described, topics)
+    cells = _with_topics(described.select("source", "language", "words", "grams"), topics).groupBy(*DIMENSIONS).agg(F.sum("words").alias("words"))
     fitted = rake(materialise(spark, cells, "cells"), evenness, share)
     fitted = fitted.select(*[F.col(c).alias(f"of_{c}") for c in DIMENSIONS], "probability", "off")
     same = [found[c].eqNullSafe(fitted[f"of_{c}"]) for c in DIMENSIONS]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linetally.llm.language import identify_languages, learn_languages
-from linetally.llm.mixing import DIMENSIONS, mix_sources, rake
+from linetally.llm.mixing import BUCKETS, DIMENSIONS, learn_topics, mix_sources, rake
 from linetally.llm.neighbours import hilbert_keys, nearest_neighbours
 from linetally.llm.pieces import decode_texts, encode_texts
 from linetally.llm.quality import judge_quality
@@ -90,6 +90,21 @@ def test_mix_moves_shares_towards_even_ones(docs):
     assert after.std() / after.mean() < before.std() / before.mean()
 
 
+def test_topics_are_the_means_of_all_texts_not_of_the_first(spark):
+    random = np.random.default_rng(10)
+    # Three kinds of texts with 40 words of their own each, as bucket numbers that occur once.
+    kinds = random.permutation(BUCKETS)[:120].reshape(3, 40)
+    rows = [(sorted(int(BUCKETS + b) for b in random.choice(kinds[i % 3], 12, replace=False)),) for i in range(900)]
+    centres = learn_topics(spark.createDataFrame(rows, "grams array<bigint>").repartition(3), topics=3, first_texts=30)
+    points = np.zeros((len(rows), BUCKETS))
+    for point, (grams,) in zip(points, rows, strict=True):
+        point[np.array(grams) - BUCKETS] = 1
+    nearest = (points @ centres.T).argmax(axis=1)
+    for i, centre in enumerate(centres):
+        mean = points[nearest == i].sum(axis=0)
+        assert np.allclose(centre, mean / np.linalg.norm(mean), atol=1e-3)
+
+
 @pytest.mark.parametrize("in_memory", [0, 1000])
 def test_raking_fits_every_dimension(spark, in_memory):
     random = np.random.default_rng(9)
