@@ -23,6 +23,9 @@ BITS = 5
 BLOCK = 8192
 MEASURED = 100
 
+#: Bytes of queries compared with a block in one task.
+QUERY_BYTES = 64 << 20
+
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """Place of each cell (one row of integers of ``bits`` bits) along the Hilbert curve."""
@@ -112,7 +115,13 @@ def best_in_block(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, qu
     return dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True))
 
 
-def _search(blocks: DataFrame, asked: DataFrame, size: int, k: int) -> DataFrame:
+def _deal(blocks: DataFrame, asked: DataFrame, chunks: int) -> tuple[DataFrame, DataFrame]:
+    """Split each block's queries into chunks, and send the block's vectors to every chunk."""
+    asked = asked.withColumn("chunk", F.pmod(F.xxhash64("id", "vector"), F.lit(chunks)))
+    return blocks.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long")))), asked
+
+
+def _search(blocks: DataFrame, asked: DataFrame, size: int, k: int, chunks: int = 1) -> DataFrame:
     """Compare the queries sent to each block with its vectors; keep each query's k nearest."""
 
     def compare(table: pa.Table, queries: pa.Table) -> pa.Table:
@@ -121,20 +130,24 @@ def _search(blocks: DataFrame, asked: DataFrame, size: int, k: int) -> DataFrame
         points, wanted = _matrix(table["vector"], size), _matrix(queries["wanted"], size)
         return pa.table(best_in_block(table["id"].to_numpy(), points, queries["query"].to_numpy(), wanted, k))
 
-    asked = asked.select("id", "vector", "block").toDF("query", "wanted", "block")
-    found = blocks.select("id", "vector", "block").groupBy("block").cogroup(asked.groupBy("block"))
+    blocks, asked = _deal(blocks.select("id", "vector", "block"), asked.select("id", "vector", "block"), chunks)
+    asked = asked.toDF("query", "wanted", "block", "chunk")
+    found = blocks.groupBy("block", "chunk").cogroup(asked.groupBy("block", "chunk"))
     found = found.applyInArrow(compare, "query_id bigint, id bigint, score double").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def nearest_neighbours(vectors: DataFrame, id_column: str, vector_column: str, queries: Column, k: int = 20, recall: float = 0.95) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, id_column: str, vector_column: str, queries: Column, k: int = 20, recall: float = 0.95, query_bytes: int = QUERY_BYTES
+) -> DataFrame:
     """The k nearest other vectors of every row for which ``queries`` holds.
 
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``id`` and ``score``, the inner
     product. ``recall`` is the share of true neighbours that the searched blocks must hold on
     the measured queries. Where vectors have no structure to follow, that widens the search
-    to nearly all blocks; it never misses for lack of width.
+    to nearly all blocks; it never misses for lack of width. A task compares about
+    ``query_bytes`` of queries with a block, however many there are.
 
     Vectors that are null, zero, of another length than most, or hold nulls or non-finite
     numbers take no part, nor do null ids. With fewer than k others, all are returned.
@@ -146,7 +159,7 @@ def nearest_neighbours(vectors: DataFrame, id_column: str, vector_column: str, q
     size = rows.agg(F.mode(F.size("vector"))).first()[0] or 1
     rows = rows.where(F.size("vector") == size)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    count, longest = rows.agg(F.count("*"), F.max(length)).first()
+    count, longest, asked_for = rows.agg(F.count("*"), F.max(length), F.count_if("asks")).first()
     placed = _place(rows.select("id", "vector"), size, longest or 1.0)
     # Equal vectors can lie in several blocks: the id splits them.
     wanted = CURVES * (count // BLOCK + 1)
@@ -178,4 +191,5 @@ def nearest_neighbours(vectors: DataFrame, id_column: str, vector_column: str, q
     near = F.sequence(F.greatest(first, F.col("block") - width), F.least(last, F.col("block") + width))
     asked = blocks.where(F.col("curve") < curves).join(asking, "id")
     asked = asked.select("id", "vector", F.explode(near).alias("block")).distinct()
-    return _search(blocks.where(F.col("curve") < curves), asked, size, k).select("query_id", "rank", "id", "score")
+    chunks = asked_for * size * 8 // query_bytes + 1
+    return _search(blocks.where(F.col("curve") < curves), asked, size, k, chunks).select("query_id", "rank", "id", "score")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linetally.llm.language import identify_languages, learn_languages
 from linetally.llm.mixing import BUCKETS, DIMENSIONS, learn_topics, mix_sources, rake
-from linetally.llm.neighbours import hilbert_keys, nearest_neighbours
+from linetally.llm.neighbours import _deal, hilbert_keys, nearest_neighbours
 from linetally.llm.pieces import decode_texts, encode_texts
 from linetally.llm.quality import judge_quality
 from linetally.llm.token_counts import add_token_counts, length_histogram
@@ -147,7 +147,15 @@ def test_pieces_spell_the_text_again(docs):
         assert r.text == (r.row.text or "")
 
 
-def test_neighbours_match_brute_force(spark):
+def test_queries_of_a_block_are_split(spark):
+    vectors = spark.range(1000).select("id", F.array(F.col("id").cast("double")).alias("vector"), (F.col("id") % 2).alias("block"))
+    blocks, asked = _deal(vectors, vectors, 10)
+    assert asked.count() == 1000 and asked.groupBy("block", "chunk").count().agg(F.max("count")).first()[0] < 100
+    assert {r["count"] for r in blocks.groupBy("block", "chunk").count().collect()} == {500}
+
+
+@pytest.mark.parametrize("query_bytes", [64 << 20, 200])
+def test_neighbours_match_brute_force(spark, query_bytes):
     random = np.random.default_rng(6)
     points = random.normal(size=(400, 8)).round(2)
     points[100:160] = points[7]  # copies tie
@@ -155,7 +163,7 @@ def test_neighbours_match_brute_force(spark):
     rows += [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [1.0, None] * 4), (904, [1.0]), (None, [1.0] * 8)]
     vectors = spark.createDataFrame(rows, "id bigint, vector array<double>")
     found: dict[int, list[int]] = {}
-    for r in nearest_neighbours(vectors, "id", "vector", F.col("id") % 20 == 0, k=5).orderBy("query_id", "rank").collect():
+    for r in nearest_neighbours(vectors, "id", "vector", F.col("id") % 20 == 0, k=5, query_bytes=query_bytes).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append(r.id)
     assert sorted(found) == list(range(0, 400, 20))
     for q, ids in found.items():
