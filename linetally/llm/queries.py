@@ -17,6 +17,7 @@ from linetally.llm.simhash import near_duplicates
 from linetally.llm.suffix_dedup import remove_earlier_strings
 from linetally.llm.token_counts import length_histogram
 from linetally.llm.toxicity import learn_toxicity, score_toxicity
+from linetally.llm.word_merges import decode_words, encode_words
 from linetally.sources.lines import read_table
 
 
@@ -107,3 +108,13 @@ def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_toxicity(docs, labels, "doc_id", "text", "toxic")
     found = score_toxicity(docs, "text", ["doc_id", "held_out"], model)
     return found.select("row.*", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def merged_words(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The tokens of each document in a word-level vocabulary, and digests of them and of the text they decode to."""
+    vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    encoded = encode_words(read_table(spark, data_dir, "documents"), "text", ["doc_id"], vocabulary).select("row.doc_id", "ids")
+    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
+    encoded = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"))
+    decoded = decode_words(encoded, "ids", ["doc_id", "n_tokens", "ids_sha256"], vocabulary)
+    return decoded.select("row.*", F.sha2("text", 256).alias("decoded_sha256"))
