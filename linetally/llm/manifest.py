@@ -194,7 +194,8 @@ def build_manifest(
     # Behind a mark, texts keep their order and null comes first.
     tree = F.coalesce(F.concat(F.lit("="), group), F.lit(""))
     leaves = rows.select(tree.alias("tree"), leaf.alias("digest"), kept.alias("row"), *[c.alias(name) for name, c in order.items()])
-    placed, nodes = _plant(leaves, list(order), bits)
+    # Written once, so that ordering the leaves doesn't read the rows again.
+    placed, nodes = _plant(materialise(spark, leaves, "leaves"), list(order), bits)
     subroots = nodes.where("count = 1").select(F.lit("").alias("tree"), "digest", F.col("tree").alias("group"))
     trees = materialise(spark, _prove(*_plant(subroots, ["group"], bits), bits), "trees")
     trees = trees.select(F.col("group").alias("tree"), F.col("top").alias("root"), F.col("proof").alias("upper"))

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -29,10 +30,13 @@ from linetally.llm.frames import carried, map_texts
 #: Letters from which a word is encoded in parts.
 LONG = 1 << 14
 
-#: Words that a worker remembers, and the longest of them in bytes.
-REMEMBERED = 200_000
+#: Words after which a worker starts to forget those it no longer meets, and the longest it remembers, in bytes.
+REMEMBERED = 250_000
 SHORT = 64
 
+#: The last letter of the Latin blocks, which every version of Unicode knows as letters.
+LATIN = "\u024f"
+
 #: Tokens decoded at once.
 DECODED = 1 << 20
 
@@ -56,16 +60,33 @@ class Vocabulary(dict):
         self.last = Tokenizer.from_str(json.dumps(parts))
         parts["model"]["end_of_word_suffix"] = None
         self.inner = Tokenizer.from_str(json.dumps(parts))
+        self.older: dict[bytes, tuple[int, ...]] = {}
+        # Does the vocabulary put plain letters in lower case, part them from signs behind them, and no more?
+        letters, signs = string.ascii_letters, string.punctuation
+        stretches = self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(letters + signs))
+        self.plain = [s for s, _ in stretches] == [letters.lower(), signs]
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
-        text = word.decode()
-        ids = tuple(self.whole.encode(text, add_special_tokens=False).ids if len(text) < self.long else self._encode_long(text))
+        ids = self.older.get(word) or tuple(self._encode_word(word.decode()))
         if len(word) <= SHORT:
             if len(self) >= REMEMBERED:
+                # Words in use are taken over from the older half, the others go with it.
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
+    def _encode_word(self, text: str) -> Iterable[int]:
+        if len(text) >= self.long:
+            return self._encode_long(text)
+        letters = text.rstrip(string.punctuation)
+        if self.plain and letters.lower().isalpha() and max(letters) <= LATIN:
+            if letters != text:
+                return self[letters.encode()] + self[text[len(letters) :].encode()]
+            if text.isascii():
+                return self.last.encode(text.lower()).ids
+        return self.whole.encode(text, add_special_tokens=False).ids
+
     def encode(self, text: bytes) -> Iterator[int]:
         return chain.from_iterable(map(self.__getitem__, text.split()))
 
