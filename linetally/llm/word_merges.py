@@ -65,6 +65,9 @@ class Vocabulary(dict):
         letters, signs = string.ascii_letters, string.punctuation
         stretches = self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(letters + signs))
         self.plain = [s for s, _ in stretches] == [letters.lower(), signs]
+        # How the vocabulary spells the other Latin letters.
+        others = {c for i in range(0x80, ord(LATIN) + 1) for c in chr(i).lower()}
+        self.spelled = {ord(c): "".join(s for s, _ in self.whole.pre_tokenizer.pre_tokenize_str(c)) for c in others}
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         ids = self.older.get(word) or tuple(self._encode_word(word.decode()))
@@ -83,8 +86,7 @@ class Vocabulary(dict):
         if self.plain and letters.lower().isalpha() and max(letters) <= LATIN:
             if letters != text:
                 return self[letters.encode()] + self[text[len(letters) :].encode()]
-            if text.isascii():
-                return self.last.encode(text.lower()).ids
+            return self.last.encode(text.lower().translate(self.spelled)).ids
         return self.whole.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: bytes) -> Iterator[int]:

@@ -26,6 +26,7 @@ def test_joined_parts_equal_the_whole(vocabulary_file):
     library, vocabulary, chance = Tokenizer.from_str(spec), Vocabulary(spec, long=8), random.Random(4)
     texts = ["".join(chance.choices(chance.sample(ODD, 5), k=chance.randrange(60))) for _ in range(2000)]
     texts += ["".join(chance.choices("abcdeinthgs", k=chance.randrange(20, 300))) for _ in range(2000)]
+    texts += [f"{chr(c)}a{chr(c)} {chr(c)}B, {chr(c)}'s" for c in range(0x21, 0x2000)]
     texts += ["a" * 1001, "ab" * 700, "<|endoftext|>" * 20]
     for text in texts:
         assert list(vocabulary.encode(text.encode())) == library.encode(text, add_special_tokens=False).ids, text
