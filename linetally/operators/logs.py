@@ -37,11 +37,15 @@ def split_log_line(df: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def request_day(line: str) -> Column:
-    """UTC calendar day of a line's first [dd/Mon/yyyy:HH:MM:SS +hhmm], whatever the session's time zone."""
+def request_second(line: str) -> Column:
+    """Seconds since 1970 (UTC) of a line's first [dd/Mon/yyyy:HH:MM:SS +hhmm]; null without a valid one."""
     stamp = F.regexp_extract(line, r"\[([0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]", 1)
-    seconds = F.unix_seconds(F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
-    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    return F.unix_seconds(F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+
+
+def request_day(line: str) -> Column:
+    """UTC calendar day of a line's first time stamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(request_second(line) / 86400).cast("int"))
 
 
 def parse_access_log(df: DataFrame, line: str = "line", keep: Sequence[str] = KEEP) -> DataFrame:

@@ -40,3 +40,16 @@ def merge_counts(partials: DataFrame, keys: Sequence[str] = ("word",), count: st
     split can be stored and combined in any grouping.
     """
     return partials.groupBy(*keys).agg(F.sum(count).cast("bigint").alias("n"))
+
+
+def word_weights(counts: DataFrame, document: str) -> DataFrame:
+    """Weigh each word of a document by its rarity (tf-idf): ``document``, ``word``, ``n``, ``docs``, ``weight``.
+
+    counts: ``document``, ``word``, ``n``, one row per document and distinct word. docs is the number of
+    documents that hold the word, and weight is n x ln(all documents / docs). Counts of documents are
+    joined back by word; Spark splits the rows of a word that most documents hold.
+    """
+    held = counts.groupBy("word").agg(F.count("*").alias("docs"))
+    total = counts.agg(F.count_distinct(document)).first()[0]
+    weight = F.col("n") * F.log(F.lit(total) / F.col("docs"))
+    return counts.join(held, "word").select(document, "word", "n", "docs", weight.alias("weight"))

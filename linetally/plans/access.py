@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally import jobs
 from linetally.functions.layouts import host_mean_lines
-from linetally.operators import logs
+from linetally.operators import logs, visits
 from linetally.plans.common import input_path, stored_partials, visible
 
 
@@ -73,3 +73,13 @@ def in_mapper_host_mean_bytes_job(
     """Host means through (sum, count) states per file merged by addition; same output."""
     inputs = [input_path(data_dir, "access")]
     return jobs.average_host_bytes(visible(spark, data_dir, "access"), output_dir, num_files, inputs, True, rejects_dir)
+
+
+def host_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's requests grouped by pauses of more than 30 minutes: host, started_at, ended_at, requests, bytes."""
+    return visits.host_visits(visits.timed_requests(visible(spark, data_dir, "access")))
+
+
+def host_busiest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's hour with most requests, wherever it begins: host, started_at, requests, bytes."""
+    return visits.busiest_hour(visits.timed_requests(visible(spark, data_dir, "access")))

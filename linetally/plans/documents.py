@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linetally.operators import words
 from linetally.plans.common import materialise
@@ -27,3 +28,11 @@ def merge_document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals merged from a stored table of per-source partial counts: word, n."""
     partials = materialise(spark, documents_word_counts_by_source(spark, data_dir), "document_word_counts_by_source")
     return words.merge_counts(partials)
+
+
+def document_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each word sets a document apart from the others: doc_id, word, n, docs, weight."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    # Stored once: both the documents that hold a word and their number come from the same counts.
+    counts = materialise(spark, words.word_counts_by(docs, ["doc_id"], "text"), "document_words")
+    return words.word_weights(counts, "doc_id")

@@ -9,6 +9,7 @@ from linetally import jobs
 from linetally.functions.layouts import pair_share_lines, stripe_lines, with_share_text
 from linetally.operators import sequences as seq
 from linetally.operators.layout import rank_within_files
+from linetally.operators.suggestions import next_item_hits, suggest_next
 from linetally.plans.common import input_path, stored_partials, visible, visible_spread
 from linetally.session import new_run_dir
 
@@ -130,3 +131,17 @@ def relative_freq_hybrid_job(
     """Counts gathered as pairs, emitted as one share map per item with followers."""
     lines = visible_spread(spark, data_dir, "purchases")
     return jobs.share_stripes(lines, output_dir, num_files, [input_path(data_dir, "purchases")], empty=False)
+
+
+def next_item_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Items most likely to come next in each history: file_path, byte_offset, rank, item, share."""
+    suggested = suggest_next(_histories(spark, data_dir), pair_counts(spark, data_dir), k)
+    ranked = suggested.select("file_path", "byte_offset", F.posexplode("suggested").alias("place", "next"))
+    return ranked.select("file_path", "byte_offset", (F.col("place") + 1).alias("rank"), "next.item", "next.share")
+
+
+def next_item_hit_rate(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How often the suggestions after u hold the next purchase, each history's last item held out: u, tests, hits, hit_rate."""
+    h = _histories(spark, data_dir).where(F.size("items") > 1)
+    shortened = h.select(F.slice("items", 1, F.size("items") - 1).alias("items"), F.element_at("items", -1).alias("next"))
+    return next_item_hits(shortened, seq.pair_counts(seq.neighbour_pairs(shortened, keep=())), k)

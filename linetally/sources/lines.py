@@ -66,8 +66,12 @@ def read_visible_lines(spark: SparkSession, data_dir: str, dataset: str = "acces
 
 
 def read_spread_lines(spark: SparkSession, data_dir: str, dataset: str = "access") -> DataFrame:
-    """:func:`read_visible_lines`, dealt out by line, for work that grows faster than a line's length."""
-    return read_visible_lines(spark, data_dir, dataset).repartition("file_path", "byte_offset")
+    """:func:`read_visible_lines`, dealt out by line, for work that grows faster than a line's length.
+
+    The number of parts is given, or else Spark would join them again while they are small.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return read_visible_lines(spark, data_dir, dataset).repartition(parts, "file_path", "byte_offset")
 
 
 def stream_table(spark: SparkSession, data_dir: str, dataset: str, max_files_per_trigger: int | None = None) -> DataFrame:

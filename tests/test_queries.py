@@ -34,6 +34,12 @@ QUERIES = {
     "friend_pairs": friends.friend_pairs,
     "mutual_friends": friends.mutual_friends,
     "text_mutual_friends": friends.text_mutual_friends,
+    "friend_suggestions": friends.friend_suggestions,
+    "friend_list_audit": friends.friend_list_audit,
+    "next_item_suggestions": purchases.next_item_suggestions,
+    "next_item_hit_rate": purchases.next_item_hit_rate,
+    "host_visits": access.host_visits,
+    "host_busiest_hour": access.host_busiest_hour,
     "documents_word_count": documents.documents_word_count,
     "documents_word_counts_by_source": documents.documents_word_counts_by_source,
 }
@@ -99,6 +105,15 @@ def test_equivalent_query_equals_reference(spark, data_dir, con, name):
     assert got == rows(con.execute(reference_sql(sql_name)).fetchall())
 
 
+def test_document_word_weights_equal_reference(spark, data_dir, con):
+    got = {(r.doc_id, r.word): tuple(r)[2:] for r in documents.document_word_weights(spark, data_dir).collect()}
+    expected = con.execute(reference_sql("document_word_weights")).fetchall()
+    assert len(got) == len(expected)
+    for doc_id, word, n, docs, weight in expected:
+        # The two logarithms may differ in the last bit.
+        assert got[doc_id, word] == (n, docs, pytest.approx(weight, rel=1e-12))
+
+
 def test_unknown_dataset_is_rejected(spark, data_dir):
     with pytest.raises(ValueError):
         lines.read_visible_lines(spark, data_dir, "mail")
