@@ -17,10 +17,11 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linetally.llm.places import with_places
 from linetally.plans.common import materialise
 
 #: A block holds 2**BLOCK_BITS leaves.
@@ -114,17 +115,7 @@ def _plant(leaves: DataFrame, order: Sequence[str], bits: int) -> tuple[DataFram
     leaves: tree, digest and more. Returns them with ``place`` and ``count``, the number of leaves of
     the tree, and all nodes from the tops of the blocks up, the root of each tree included.
     """
-    spark, keys = leaves.sparkSession, ["tree", *order, "digest"]
-    ordered = leaves.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    ordered = ordered.withColumns({"part": F.spark_partition_id(), "at": F.monotonically_increasing_id()})
-    ordered = materialise(spark, ordered, "leaves")
-    spans = ordered.groupBy("tree", "part").agg(F.min("at").alias("start"), F.count("*").alias("n"))
-    tree = Window.partitionBy("tree")
-    before = F.sum("n").over(tree.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.select("tree", "part", (F.coalesce(before, F.lit(0)) - F.col("start")).alias("shift"), F.sum("n").over(tree).alias("count"))
-    placed = ordered.join(spans, ["tree", "part"]).withColumn("place", F.col("at") + F.col("shift")).drop("part", "at", "shift")
-    placed = materialise(spark, placed, "leaves")
-
+    spark, placed = leaves.sparkSession, with_places(leaves, "tree", [*order, "digest"])
     level, nodes = 0, placed.withColumn("level", F.lit(0))
     largest = placed.agg(F.max("count")).first()[0] or 0
     found = [nodes.where("count = 1").select("tree", "level", "place", "count", "digest")]

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linetally.plans.common import materialise
+from linetally.llm.places import with_places
 
 CURVES = 4
 DIMENSIONS = 6
@@ -115,13 +115,14 @@ def best_in_block(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, qu
     return dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True))
 
 
-def _deal(blocks: DataFrame, asked: DataFrame, chunks: int) -> tuple[DataFrame, DataFrame]:
-    """Split each block's queries into chunks, and send the block's vectors to every chunk."""
-    asked = asked.withColumn("chunk", F.pmod(F.xxhash64("id", "vector"), F.lit(chunks)))
-    return blocks.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long")))), asked
+def _deal(blocks: DataFrame, asked: DataFrame, query_size: int, query_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Split the queries of each block into chunks, and send the block's vectors to each of its chunks."""
+    chunks = asked.groupBy("block").agg(F.ceil(F.count("*") * query_size / query_bytes).alias("chunks"))
+    asked = asked.join(chunks, "block").withColumn("chunk", F.pmod(F.xxhash64("id", "vector"), "chunks")).drop("chunks")
+    return blocks.join(chunks, "block").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).drop("chunks"), asked
 
 
-def _search(blocks: DataFrame, asked: DataFrame, size: int, k: int, chunks: int = 1) -> DataFrame:
+def _search(blocks: DataFrame, asked: DataFrame, size: int, k: int, query_bytes: int) -> DataFrame:
     """Compare the queries sent to each block with its vectors; keep each query's k nearest."""
 
     def compare(table: pa.Table, queries: pa.Table) -> pa.Table:
@@ -130,8 +131,8 @@ def _search(blocks: DataFrame, asked: DataFrame, size: int, k: int, chunks: int
         points, wanted = _matrix(table["vector"], size), _matrix(queries["wanted"], size)
         return pa.table(best_in_block(table["id"].to_numpy(), points, queries["query"].to_numpy(), wanted, k))
 
-    blocks, asked = _deal(blocks.select("id", "vector", "block"), asked.select("id", "vector", "block"), chunks)
-    asked = asked.toDF("query", "wanted", "block", "chunk")
+    blocks, asked = _deal(blocks.select("id", "vector", "block"), asked.select("id", "vector", "block"), size * 8, query_bytes)
+    asked = asked.select(F.col("id").alias("query"), F.col("vector").alias("wanted"), "block", "chunk")
     found = blocks.groupBy("block", "chunk").cogroup(asked.groupBy("block", "chunk"))
     found = found.applyInArrow(compare, "query_id bigint, id bigint, score double").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
@@ -139,7 +140,8 @@ def _search(blocks: DataFrame, asked: DataFrame, size: int, k: int, chunks: int
 
 
 def nearest_neighbours(
-    vectors: DataFrame, id_column: str, vector_column: str, queries: Column, k: int = 20, recall: float = 0.95, query_bytes: int = QUERY_BYTES
+    vectors: DataFrame, id_column: str, vector_column: str, queries: Column, k: int = 20, recall: float = 0.95,
+    query_bytes: int = QUERY_BYTES, block: int = BLOCK,
 ) -> DataFrame:
     """The k nearest other vectors of every row for which ``queries`` holds.
 
@@ -147,7 +149,9 @@ def nearest_neighbours(
     product. ``recall`` is the share of true neighbours that the searched blocks must hold on
     the measured queries. Where vectors have no structure to follow, that widens the search
     to nearly all blocks; it never misses for lack of width. A task compares about
-    ``query_bytes`` of queries with a block, however many there are.
+    ``query_bytes`` of queries with a block of about ``block`` vectors, however many there are. Blocks
+    follow from the vectors' exact places on the curves, so every run gives the same result.
+    Rows that repeat an id are found once each while their scores differ.
 
     Vectors that are null, zero, of another length than most, or hold nulls or non-finite
     numbers take no part, nor do null ids. With fewer than k others, all are returned.
@@ -159,37 +163,32 @@ def nearest_neighbours(
     size = rows.agg(F.mode(F.size("vector"))).first()[0] or 1
     rows = rows.where(F.size("vector") == size)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    count, longest, asked_for = rows.agg(F.count("*"), F.max(length), F.count_if("asks")).first()
+    count, longest = rows.agg(F.count("*"), F.max(length)).first()
     placed = _place(rows.select("id", "vector"), size, longest or 1.0)
-    # Equal vectors can lie in several blocks: the id splits them.
-    wanted = CURVES * (count // BLOCK + 1)
-    ordered = placed.repartitionByRange(wanted, "curve", "key", "id").withColumn("part", F.spark_partition_id())
-    blocks = materialise(spark, ordered, "blocks")
-    # Where the order came in more parts than wanted, neighbouring ones form a block.
-    parts = max(wanted, 1 + (blocks.agg(F.max("part")).first()[0] or 0))
-    blocks = blocks.withColumn("block", F.floor(F.col("part") * wanted / parts)).drop("part")
-    ends = {r.curve: r for r in blocks.groupBy("curve").agg(F.min("block").alias("first"), F.max("block").alias("last")).collect()}  # a row a curve
-    if not ends:
+    if not count:
         return spark.createDataFrame([], "query_id bigint, rank int, id bigint, score double")
+    per_curve = -(-count // block)
+    # Equal vectors can lie in several blocks: the id splits them.
+    placed = with_places(placed, "curve", ["key", "id", "vector"])
+    own = F.floor(F.col("place") * per_curve / F.col("count"))
+    blocks = placed.select("id", "vector", "curve", (F.col("curve") * per_curve + own).alias("block"))
     asking = rows.where("asks").select("id")
 
     places = blocks.select("id", "curve", "block")
     some = blocks.where("curve = 0").join(asking.orderBy(F.xxhash64("id")).limit(MEASURED), "id").select("id", "vector")
-    every = F.sequence(F.lit(ends[0][1]).cast("long"), F.lit(ends[0][2]).cast("long"))
+    every = F.sequence(F.lit(0).cast("long"), F.lit(per_curve - 1).cast("long"))
     everywhere = some.select("id", "vector", F.explode(every).alias("block"))
-    truth = _search(blocks.where("curve = 0"), everywhere, size, k)
+    truth = _search(blocks.where("curve = 0"), everywhere, size, k, query_bytes)
     apart = truth.join(places.withColumnRenamed("id", "query_id").withColumnRenamed("block", "own"), "query_id").join(places, ["id", "curve"])
     apart = apart.groupBy("query_id", "id").pivot("curve", list(range(CURVES))).agg(F.min(F.abs(F.col("block") - F.col("own"))))
     reach = [F.least(*[F.col(str(c)) for c in range(n)], F.lit(2**40)) for n in range(1, CURVES + 1)]
     widths = apart.agg(*[F.percentile(r, F.lit(recall)) for r in reach]).first()
-    per_curve = count // BLOCK + 2
     cost = [n * min(2 * int(np.ceil(w or 0)) + 1, per_curve) for n, w in enumerate(widths, 1)]
     curves = int(np.argmin(cost)) + 1
     width = int(np.ceil(widths[curves - 1] or 0))
 
-    first, last = (F.element_at(F.array(*[F.lit(ends[c][i]) for c in range(CURVES)]), F.col("curve").cast("int") + 1) for i in (1, 2))
-    near = F.sequence(F.greatest(first, F.col("block") - width), F.least(last, F.col("block") + width))
+    first = F.col("curve") * per_curve
+    near = F.sequence(F.greatest(first, F.col("block") - width), F.least(first + per_curve - 1, F.col("block") + width))
     asked = blocks.where(F.col("curve") < curves).join(asking, "id")
     asked = asked.select("id", "vector", F.explode(near).alias("block")).distinct()
-    chunks = asked_for * size * 8 // query_bytes + 1
-    return _search(blocks.where(F.col("curve") < curves), asked, size, k, chunks).select("query_id", "rank", "id", "score")
+    return _search(blocks.where(F.col("curve") < curves), asked, size, k, query_bytes).select("query_id", "rank", "id", "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +17,9 @@ from linetally.plans.common import materialise
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space as the pattern knows it, in runs too long for it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 #: Lengths summed together before the sums run on.
 STRIDE = 1024
 
@@ -26,14 +30,24 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """The number of tokens of a text. A long run of white space is one piece, but for a last character before a word."""
+    count, at = 0, 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        count += len(encoding.encode_ordinary(text[at : run.start()])) + len(encoding._encode_single_piece(text[run.start() : end].encode()))
+        at = end
+    return count + len(encoding.encode_ordinary(text[at:]))
+
+
 def add_token_counts(docs: DataFrame, text_column: str, columns: list[str], rank_file: str) -> DataFrame:
     """``row`` (a struct of ``columns``) and ``n_tokens``; null and empty texts have none."""
     with open(rank_file, "rb") as file:
         ranks = file.read()
 
     def count(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-        encode, whole = _encoding(ranks).encode_ordinary, data.tobytes()
-        return {"n_tokens": np.array([len(encode(whole[a:b].decode())) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], np.int64)}
+        encoding, whole = _encoding(ranks), data.tobytes()
+        return {"n_tokens": np.array([count_tokens(encoding, whole[a:b].decode()) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], np.int64)}
 
     return map_texts(docs, text_column, columns, count, "n_tokens bigint")
 

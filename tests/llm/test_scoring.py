@@ -15,7 +15,7 @@ from linetally.llm.mixing import BUCKETS, DIMENSIONS, learn_topics, mix_sources,
 from linetally.llm.neighbours import _deal, hilbert_keys, nearest_neighbours
 from linetally.llm.pieces import decode_texts, encode_texts
 from linetally.llm.quality import judge_quality
-from linetally.llm.token_counts import add_token_counts, length_histogram
+from linetally.llm.token_counts import _encoding, add_token_counts, count_tokens, length_histogram
 from linetally.llm.toxicity import learn_toxicity, score_toxicity
 
 ODD = [None, "", " \t\n", "123 !!", "ä", "\x00\x01", "two  spaces ", "▁x▁ y", "日本語 🙂", "line\n\nline\nline\n \n"]
@@ -149,7 +149,7 @@ def test_pieces_spell_the_text_again(docs):
 
 def test_queries_of_a_block_are_split(spark):
     vectors = spark.range(1000).select("id", F.array(F.col("id").cast("double")).alias("vector"), (F.col("id") % 2).alias("block"))
-    blocks, asked = _deal(vectors, vectors, 10)
+    blocks, asked = _deal(vectors, vectors, 8, 400)
     assert asked.count() == 1000 and asked.groupBy("block", "chunk").count().agg(F.max("count")).first()[0] < 100
     assert {r["count"] for r in blocks.groupBy("block", "chunk").count().collect()} == {500}
 
@@ -171,6 +171,29 @@ def test_neighbours_match_brute_force(spark, query_bytes):
         assert ids == [i for i in np.lexsort((np.arange(400), -score)) if i != q][:5]
 
 
+def test_neighbours_over_many_blocks_are_repeatable(spark):
+    random = np.random.default_rng(7)
+    points = random.normal(size=(30, 16))[random.integers(0, 30, 4000)] + random.normal(size=(4000, 16)) / 4
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id bigint, vector array<double>")
+    first, again = (
+        sorted(map(tuple, nearest_neighbours(v, "id", "vector", F.col("id") % 20 == 0, k=10, block=200).collect()))
+        for v in (vectors, vectors.repartition(7))
+    )
+    assert first == again
+    found = {(q, i) for q, _, i, _ in first}
+    true = {(q, i) for q in range(0, 4000, 20) for i in np.argsort(-(points @ points[q]), kind="stable")[:11] if i != q}
+    assert len(found & true) / (200 * 10) >= 0.9
+
+
+def test_long_white_space_is_counted():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoding = _encoding(file.read())
+    for space in (" ", "\n", " \u3000", "\t \xa0"):
+        for text in (f"a{space * 3000}b", f"a{space * 3000}'s", space * 3000, f"{space * 1500}a{space * 800}\x1c", f"a {space * 2000} b{space * 1200}"):
+            assert count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    assert count_tokens(encoding, "a" + " " * 2_000_000 + "b") == 2_000_001
+
+
 def test_hilbert_neighbours_are_adjacent():
     cells = np.stack(np.meshgrid(range(8), range(8), range(8)), axis=-1).reshape(-1, 3)
     keys = hilbert_keys(cells, 3)
