@@ -9,7 +9,7 @@ from linetally.sources.lines import (
     table_path,
     visible_lines,
 )
-from linetally.sources.text import read_text_lines, write_text_lines
+from linetally.sources.text import read_text_folder, read_text_lines, write_text_folder, write_text_lines
 
 __all__ = [
     "LINE_TABLES",
@@ -19,6 +19,8 @@ __all__ = [
     "stream_table",
     "table_path",
     "visible_lines",
+    "read_text_folder",
     "read_text_lines",
+    "write_text_folder",
     "write_text_lines",
 ]

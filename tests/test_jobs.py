@@ -6,6 +6,7 @@ import os
 import pytest
 
 from linetally import jobs
+from linetally.plans import access, corpus, folders, friends, purchases
 from linetally.sources.text import read_text_lines
 
 WORDS = ["one six three", "two three five", "two six four six five", "three six four", "four five five six", "four five six"]
@@ -75,3 +76,10 @@ def test_rejected_lines_are_reported(spark, tmp_dir):
     lines = spark.createDataFrame([(x,) for x in LOG], "line string")
     jobs.average_host_bytes(lines, rejects_dir=f"{tmp_dir}/rejects")
     assert [(r.line, r.token) for r in spark.read.parquet(f"{tmp_dir}/rejects").collect()] == [(LOG[2], "-")]
+
+
+def test_all_jobs_from_text_folders_return_the_layouts_of_the_queries(spark, data_root):
+    path = os.path.join(data_root, "sf0.001")
+    queries = {"words": corpus.text_word_counts, "hosts": access.text_host_means, "pairs": purchases.text_pair_shares, "friends": friends.text_mutual_friends}
+    expected = [(job, r.line) for job, query in queries.items() for r in query(spark, path).collect()]
+    assert sorted(map(tuple, folders.text_folder_jobs(spark, path).collect())) == sorted(expected)
