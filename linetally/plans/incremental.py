@@ -2,8 +2,8 @@
 
 A batch is the set of visible files written on one UTC day (``modified_at`` in
 ``input_files``).  Batches are applied oldest first to a
-:class:`~linetally.sources.state.VersionedTable`: every batch writes a new
-version of the state table and then commits it in the table's log.  A rerun
+:class:`~linetally.sources.state.VersionedTable`: every batch rewrites the parts of the
+state table that it touches and then commits them in the table's log.  A rerun
 skips committed files, files that land late on a committed day are merged as a new batch, and a run stopped after any number of batches resumes
 after the last committed one when called again with the same ``state_dir``.
 
@@ -23,7 +23,7 @@ from linetally.operators import graph, logs, words
 from linetally.operators import sequences as seq
 from linetally.plans.common import materialise, utc_day, visible
 from linetally.session import new_run_dir
-from linetally.sources.lines import read_table
+from linetally.sources.lines import LINE_SCHEMA, read_table
 from linetally.sources.state import UpdateLog, VersionedTable
 
 
@@ -46,18 +46,22 @@ def _run_batches(
     data_dir: str,
     dataset: str,
     table: VersionedTable,
-    batch_result: Callable[[DataFrame, str], DataFrame],
+    batch_result: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     stop_after: int | None,
-) -> int:
-    lines = visible(spark, data_dir, dataset)
+    others: Callable[[DataFrame], dict[str, DataFrame]] = lambda lines: {},
+) -> None:
     new = materialise(spark, _new_files(spark, data_dir, dataset, table), "new-files")
-    batches = [r.batch for r in new.select("day", "batch").distinct().orderBy("day").collect()]  # a row a day
-    for batch in batches[:stop_after]:
+    batches = [r.batch for r in new.select("day", "batch").distinct().orderBy("day").collect()][:stop_after]  # a row a day
+    # The line table is read once: each batch finds its own lines in a folder of their own.
+    folder = new_run_dir(spark, "new-lines")
+    lines = visible(spark, data_dir, dataset).join(new.where(F.col("batch").isin(batches)).drop("day"), "file_path")
+    lines.write.partitionBy("batch").parquet(folder)
+    stored = spark.read.schema(f"{LINE_SCHEMA}, batch string").parquet(folder)
+    for batch in batches:
+        own = stored.where(F.col("batch") == batch).drop("batch")
         files = new.where(F.col("batch") == batch).select("file_path")
-        part = batch_result(lines.join(files, "file_path", "left_semi"), batch)
-        table.apply(batch, lambda current, part=part: merge(current, part), files)
-    return len(batches[:stop_after])
+        table.apply(batch, batch_result(own), merge, files, others(own))
 
 
 def incremental_word_count_upsert(
@@ -65,10 +69,10 @@ def incremental_word_count_upsert(
 ) -> DataFrame:
     """Corpus word totals upserted day by day: word, n."""
     root = state_dir or new_run_dir(spark, "incremental_word_count")
-    table = VersionedTable(spark, root, "word string, n bigint")
+    table = VersionedTable(spark, root, "word string, n bigint", ["word"])
     _run_batches(
         spark, data_dir, "corpus", table,
-        lambda lines, _b: words.word_count(lines),
+        lambda lines: words.word_count(lines),
         lambda cur, part: words.merge_counts(cur.unionByName(part)),
         stop_after,
     )
@@ -78,7 +82,7 @@ def incremental_word_count_upsert(
 def rejected_lines_log(spark: SparkSession, state_dir: str) -> UpdateLog:
     """The quarantine beside a host state table: ``all_rows()`` gives the rejected lines."""
     schema = "file_path string, byte_offset bigint, line string, token string"
-    return UpdateLog(spark, f"{state_dir.rstrip('/')}/quarantine", schema, ["file_path", "byte_offset"])
+    return UpdateLog(spark, state_dir, schema, [], table="quarantine")
 
 
 def incremental_host_state_upsert(
@@ -86,20 +90,16 @@ def incremental_host_state_upsert(
 ) -> DataFrame:
     """Per-host (sum, count) of response sizes upserted day by day: host, total, n, avg_bytes.
 
-    Each batch's rejected lines are committed once to :func:`rejected_lines_log`.
+    Each batch's rejected lines go to :func:`rejected_lines_log`, in the same commit as its sums.
     """
     root = state_dir or new_run_dir(spark, "incremental_host_state")
-    table = VersionedTable(spark, root, "host string, total bigint, n bigint")
-    quarantine = rejected_lines_log(spark, root)
-
-    def batch_state(lines: DataFrame, batch: str) -> DataFrame:
-        quarantine.append(batch, logs.rejected_log_lines(lines))
-        return logs.average_state(logs.parse_access_log(lines))
-
+    table = VersionedTable(spark, root, "host string, total bigint, n bigint", ["host"])
     _run_batches(
-        spark, data_dir, "access", table, batch_state,
+        spark, data_dir, "access", table,
+        lambda lines: logs.average_state(logs.parse_access_log(lines)),
         lambda cur, part: logs.merge_averages(cur.unionByName(part)).select("host", "total", "n"),
         stop_after,
+        lambda lines: {"quarantine": logs.rejected_log_lines(lines)},
     )
     return table.current().withColumn("avg_bytes", F.col("total") / F.col("n"))
 
@@ -109,10 +109,10 @@ def incremental_pair_counts_upsert(
 ) -> DataFrame:
     """Purchase pair counts upserted day by day, with shares: u, v, n, freq."""
     root = state_dir or new_run_dir(spark, "incremental_pair_counts")
-    table = VersionedTable(spark, root, "u string, v string, n bigint")
+    table = VersionedTable(spark, root, "u string, v string, n bigint", ["u", "v"])
     _run_batches(
         spark, data_dir, "purchases", table,
-        lambda lines, _b: seq.pair_counts(seq.neighbour_pairs(seq.item_arrays(lines), keep=())),
+        lambda lines: seq.pair_counts(seq.neighbour_pairs(seq.item_arrays(lines), keep=())),
         lambda cur, part: words.merge_counts(cur.unionByName(part), ["u", "v"]),
         stop_after,
     )
@@ -124,10 +124,10 @@ def incremental_mutual_friends_merge(
 ) -> DataFrame:
     """Mutual friends merged day by day by intersecting stored and new lists: u, v, common."""
     root = state_dir or new_run_dir(spark, "incremental_mutual_friends")
-    table = VersionedTable(spark, root, "u string, v string, common array<string>")
+    table = VersionedTable(spark, root, "u string, v string, common array<string>", ["u", "v"])
     _run_batches(
         spark, data_dir, "friends", table,
-        lambda lines, _b: graph.mutual_friends(graph.parse_adjacency(lines)),
+        lambda lines: graph.mutual_friends(graph.parse_adjacency(lines)),
         graph.merge_mutual_friends,
         stop_after,
     )

@@ -148,7 +148,7 @@ def streaming_mutual_friends(
     log = UpdateLog(spark, f"{root}/result", "u string, v string, common array<string>", ["u", "v"])
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in set(log.committed_batches()):
+        if log.holds(str(batch_id)):
             return
         batch = graph.mutual_friends(graph.parse_adjacency(df))
         stored = log.latest().join(batch.select("u", "v"), ["u", "v"], "left_semi")

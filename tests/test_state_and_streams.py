@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linetally.operators import graph, logs, words
 from linetally.operators import sequences as seq
 from linetally.plans import access, corpus, incremental, purchases
-from linetally.sources.state import UpdateLog, VersionedTable
+from linetally.sources.state import UpdateLog, VersionedTable, _CommitLog
 from linetally.streaming import queries as streaming
 
 LINE_SCHEMA = "file_path string, byte_offset bigint, line string"
@@ -64,23 +64,53 @@ def inputs(spark, tmp_dir):
     return root
 
 
+def add_counts(current, new):
+    return words.merge_counts(current.unionByName(new), ["k"])
+
+
 def test_versioned_table_skips_committed_and_ignores_failed(spark, tmp_dir):
-    t = VersionedTable(spark, os.path.join(tmp_dir, "t"), "k string, n bigint")
+    t = VersionedTable(spark, os.path.join(tmp_dir, "t"), "k string, n bigint", ["k"])
     part = spark.createDataFrame([("a", 1)], "k string, n bigint")
     files = spark.createDataFrame([("f",)], "file_path string")
-    assert t.apply("d1", lambda cur: words.merge_counts(cur.unionByName(part), ["k"]), files)
-    assert not t.apply("d1", lambda cur: words.merge_counts(cur.unionByName(part), ["k"]), files)
+    assert t.apply("d1", part, add_counts, files)
+    assert not t.apply("d1", part, add_counts, files)
 
-    def broken(cur):
+    def broken(current, new):
         raise RuntimeError("stopped")
 
     with pytest.raises(RuntimeError):
-        t.apply("d2", broken, files)
+        t.apply("d2", part, broken, files)
     assert t.committed_batches() == ["d1"]
-    assert t.apply("d2", lambda cur: words.merge_counts(cur.unionByName(part), ["k"]), files)
+    assert t.apply("d2", part, add_counts, files)
     assert as_dict(t.current(), ["k"], ["n"]) == {("a",): (2,)}
 
 
+def test_a_batch_rewrites_only_the_parts_it_touches(spark, tmp_dir):
+    t = VersionedTable(spark, os.path.join(tmp_dir, "t"), "k string, n bigint", ["k"], parts=4)
+    files = spark.createDataFrame([("f",)], "file_path string")
+    t.apply("many", spark.createDataFrame([(str(i), 1) for i in range(50)], "k string, n bigint"), add_counts, files)
+    before = {f.path for f in t.log.folders("versions")}
+    t.apply("none", spark.createDataFrame([], "k string, n bigint"), add_counts, files)
+    assert {f.path for f in t.log.folders("versions")} == before and len(before) == 4
+    t.apply("one", spark.createDataFrame([("7", 5)], "k string, n bigint"), add_counts, files)
+    assert len({f.path for f in t.log.folders("versions")} - before) == 1
+    assert as_dict(t.current(), ["k"], ["n"]) == {(str(i),): (6 if i == 7 else 1,) for i in range(50)}
+    assert t.committed_batches() == ["many", "none", "one"]
+
+
+@pytest.mark.parametrize("keys", [["k"], []])
+def test_updates_are_merged_as_they_grow_old(spark, tmp_dir, keys):
+    log = UpdateLog(spark, os.path.join(tmp_dir, "u"), "k string, n bigint", keys)
+    for i in range(20):
+        log.append(str(i), spark.createDataFrame([("all", i), (str(i), i)], "k string, n bigint").coalesce(1))
+    assert [f.seq - f.since + 1 for f in log.log.folders("updates")] == [8, 8, 1, 1, 1, 1]
+    assert len(log.committed_batches()) == 20
+    if keys:
+        assert as_dict(log.latest(), ["k"], ["n"]) == {("all",): (19,), **{(str(i),): (i,) for i in range(20)}}
+    else:
+        assert sorted(r.n for r in log.all_rows().collect()) == sorted([*range(20)] * 2)
+
+
 def test_update_log_latest_wins(spark, tmp_dir):
     log = UpdateLog(spark, os.path.join(tmp_dir, "u"), "k string, n bigint", ["k"])
     log.append("0", spark.createDataFrame([("a", 1), ("b", 1)], "k string, n bigint"))
@@ -96,10 +126,10 @@ def test_incremental_word_count_resumes(spark, inputs, tmp_dir):
     final = incremental.incremental_word_count_upsert(spark, inputs, state_dir=state)
     expected = words.word_count(all_lines(spark, inputs, "corpus"))
     assert as_dict(final, ["word"], ["n"]) == as_dict(expected, ["word"], ["n"])
-    assert len(VersionedTable(spark, state, "word string, n bigint").committed_batches()) == 3
+    assert len(VersionedTable(spark, state, "word string, n bigint", ["word"]).committed_batches()) == 3
     again = incremental.incremental_word_count_upsert(spark, inputs, state_dir=state)
     assert as_dict(again, ["word"], ["n"]) == as_dict(expected, ["word"], ["n"])
-    assert len(VersionedTable(spark, state, "word string, n bigint").committed_batches()) == 3
+    assert len(VersionedTable(spark, state, "word string, n bigint", ["word"]).committed_batches()) == 3
 
 
 def test_incremental_host_state_and_quarantine(spark, inputs, tmp_dir):
@@ -148,19 +178,29 @@ def test_stored_partials_are_reused(spark, inputs, tmp_dir):
         assert as_dict(got, [key], values) == as_dict(merge(spark, both), [key], values)
 
 
-def test_stop_before_the_commit_quarantines_lines_once(spark, inputs, tmp_dir, monkeypatch):
+def test_a_stop_before_the_commit_and_a_late_file_quarantine_lines_once(spark, inputs, tmp_dir, monkeypatch):
     state = os.path.join(tmp_dir, "stopped")
 
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patched:
-        patched.setattr(VersionedTable, "apply", stop)
+        # All data of the first batch is written by then.
+        patched.setattr(_CommitLog, "commit", stop)
         with pytest.raises(InterruptedError):
             incremental.incremental_host_state_upsert(spark, inputs, state_dir=state)
-    incremental.incremental_host_state_upsert(spark, inputs, state_dir=state)
-    rejected = incremental.rejected_lines_log(spark, state).all_rows()
-    assert rejected.count() == logs.rejected_log_lines(all_lines(spark, inputs, "access")).count()
+    late = spark.createDataFrame([("access/late.txt", 0, "h1 late x"), ("access/late.txt", 10, "h1 5")], LINE_SCHEMA)
+    late.coalesce(1).write.mode("append").parquet(os.path.join(inputs, "access_log_lines.parquet"))
+    listing = "path string, dataset string, size_bytes bigint, modified_at timestamp, written_by string"
+    spark.createDataFrame([("access/late.txt", "access", 15, dt.datetime(2026, 3, 1, 13), "test")], listing).write.mode("append").parquet(
+        os.path.join(inputs, "input_files.parquet")
+    )
+    final = incremental.incremental_host_state_upsert(spark, inputs, state_dir=state)
+    lines = all_lines(spark, inputs, "access")
+    rejected = incremental.rejected_lines_log(spark, state).all_rows().drop("_seq")
+    assert sorted(rejected.collect()) == sorted(logs.rejected_log_lines(lines).collect())
+    expected = logs.average_state(logs.parse_access_log(lines))
+    assert as_dict(final, ["host"], ["total", "n"]) == as_dict(expected, ["host"], ["total", "n"])
 
 
 def test_incremental_pairs_and_friends(spark, inputs, tmp_dir):
