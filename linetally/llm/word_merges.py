@@ -15,7 +15,6 @@ import string
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +30,25 @@ from linetally.llm.frames import carried, map_texts
 LONG = 1 << 14
 
 #: Words after which a worker starts to forget those it no longer meets, and the longest it remembers, in bytes.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 SHORT = 64
 
 #: The last letter of the Latin blocks, which every version of Unicode knows as letters.
 LATIN = "\u024f"
 
 #: Tokens decoded at once.
-DECODED = 1 << 20
+DECODED = 1 << 18
 
 #: The ids of a stretch of a word, and the places where its tokens begin and the last one ends.
 Part = tuple[np.ndarray, np.ndarray]
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class Vocabulary(dict):
-    """Ids of words, encoded when first asked for. spec: the content of a tokenizer's JSON file."""
+    """Ids of words as packed 32-bit numbers, encoded when first asked for. spec: the content of a tokenizer's JSON file."""
 
     def __init__(self, spec: str, long: int = LONG):
         super().__init__()
@@ -60,7 +63,7 @@ class Vocabulary(dict):
         self.last = Tokenizer.from_str(json.dumps(parts))
         parts["model"]["end_of_word_suffix"] = None
         self.inner = Tokenizer.from_str(json.dumps(parts))
-        self.older: dict[bytes, tuple[int, ...]] = {}
+        self.older: dict[bytes, bytes] = {}
         # Does the vocabulary put plain letters in lower case, part them from signs behind them, and no more?
         letters, signs = string.ascii_letters, string.punctuation
         stretches = self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(letters + signs))
@@ -69,8 +72,8 @@ class Vocabulary(dict):
         others = {c for i in range(0x80, ord(LATIN) + 1) for c in chr(i).lower()}
         self.spelled = {ord(c): "".join(s for s, _ in self.whole.pre_tokenizer.pre_tokenize_str(c)) for c in others}
 
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
-        ids = self.older.get(word) or tuple(self._encode_word(word.decode()))
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word) or self._encode_word(word.decode())
         if len(word) <= SHORT:
             if len(self) >= REMEMBERED:
                 # Words in use are taken over from the older half, the others go with it.
@@ -79,18 +82,18 @@ class Vocabulary(dict):
             self[word] = ids
         return ids
 
-    def _encode_word(self, text: str) -> Iterable[int]:
+    def _encode_word(self, text: str) -> bytes:
         if len(text) >= self.long:
-            return self._encode_long(text)
+            return _packed(self._encode_long(text))
         letters = text.rstrip(string.punctuation)
         if self.plain and letters.lower().isalpha() and max(letters) <= LATIN:
             if letters != text:
                 return self[letters.encode()] + self[text[len(letters) :].encode()]
-            return self.last.encode(text.lower().translate(self.spelled)).ids
-        return self.whole.encode(text, add_special_tokens=False).ids
+            return _packed(self.last.encode(text.lower().translate(self.spelled)).ids)
+        return _packed(self.whole.encode(text, add_special_tokens=False).ids)
 
-    def encode(self, text: bytes) -> Iterator[int]:
-        return chain.from_iterable(map(self.__getitem__, text.split()))
+    def encode(self, text: bytes) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), np.int32)
 
     def _encode_long(self, text: str) -> Iterator[int]:
         for i, stretch in enumerate(self.special.split(text)):
@@ -133,6 +136,11 @@ def _vocabulary(spec: str, long: int) -> Vocabulary:
     return Vocabulary(spec, long)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(spec: str) -> Tokenizer:
+    return Tokenizer.from_str(spec)
+
+
 def encode_words(docs: DataFrame, text_column: str, columns: Sequence[str], tokenizer_file: str, long: int = LONG) -> DataFrame:
     """``row`` (a struct of ``columns``) and ``ids``, the tokens of each text.
 
@@ -147,11 +155,10 @@ def encode_words(docs: DataFrame, text_column: str, columns: Sequence[str], toke
         spec = file.read()
 
     def encode(data: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
-        whole, vocabulary, ids, ends = data.tobytes(), _vocabulary(spec, long), array("i"), [0]
-        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-            ids.extend(vocabulary.encode(whole[a:b]))
-            ends.append(len(ids))
-        return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))}
+        whole, vocabulary = data.tobytes(), _vocabulary(spec, long)
+        ids = [vocabulary.encode(whole[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        ends = np.cumsum([0, *map(len, ids)])
+        return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))}
 
     return map_texts(docs, text_column, columns, encode, "ids array<int>")
 
@@ -166,7 +173,7 @@ def decode_words(encoded: DataFrame, ids_column: str, columns: Sequence[str], to
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokenizer = _vocabulary(spec, LONG).whole
+            tokenizer = _tokenizer(spec)
             ids, sizes = batch.column("ids"), batch.column("sizes").to_numpy()
             cuts = np.append(0, np.cumsum(sizes))
             for i, j in parts(cuts, DECODED):

@@ -29,7 +29,7 @@ def test_joined_parts_equal_the_whole(vocabulary_file):
     texts += [f"{chr(c)}a{chr(c)} {chr(c)}B, {chr(c)}'s" for c in range(0x21, 0x2000)]
     texts += ["a" * 1001, "ab" * 700, "<|endoftext|>" * 20]
     for text in texts:
-        assert list(vocabulary.encode(text.encode())) == library.encode(text, add_special_tokens=False).ids, text
+        assert vocabulary.encode(text.encode()).tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_texts_encode_and_decode_as_in_the_library(spark, vocabulary_file):
