@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linetally import jobs
 from linetally.functions.layouts import word_count_lines
-from linetally.operators import sketches, words
+from linetally.operators import phrases, sketches, words
 from linetally.plans.common import (
     input_path,
     stored_partials,
@@ -66,6 +66,11 @@ def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_words(visible(spark, data_dir, "corpus"))
 
 
+def word_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words that occur together far more often than by chance: first_word, second_word, n, score."""
+    return phrases.find_phrases(phrases.word_pair_counts(visible(spark, data_dir, "corpus")))
+
+
 def word_count_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, num_files: int = 1) -> DataFrame:
     """Count words and write ``word<TAB>n`` text files sorted by word; returns (word, n)."""
     return jobs.count_words(visible(spark, data_dir, "corpus"), output_dir, num_files, [input_path(data_dir, "corpus")])

@@ -9,6 +9,7 @@ from linetally import jobs
 from linetally.functions.layouts import pair_share_lines, stripe_lines, with_share_text
 from linetally.operators import sequences as seq
 from linetally.operators.layout import rank_within_files
+from linetally.operators.patterns import frequent_patterns
 from linetally.operators.suggestions import next_item_hits, suggest_next
 from linetally.plans.common import input_path, stored_partials, visible, visible_spread
 from linetally.session import new_run_dir
@@ -145,3 +146,9 @@ def next_item_hit_rate(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     h = _histories(spark, data_dir).where(F.size("items") > 1)
     shortened = h.select(F.slice("items", 1, F.size("items") - 1).alias("items"), F.element_at("items", -1).alias("next"))
     return next_item_hits(shortened, seq.pair_counts(seq.neighbour_pairs(shortened, keep=())), k)
+
+
+def purchase_patterns(spark: SparkSession, data_dir: str, percent: int = 1) -> DataFrame:
+    """Sequences of items held by at least ``percent`` % of all histories: pattern, length, histories, confidence."""
+    found = frequent_patterns(_histories(spark, data_dir), percent)
+    return found.withColumn("pattern", F.array_join("pattern", " "))

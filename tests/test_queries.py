@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from linetally.plans import access, corpus, documents, friends, lines, purchases
+from linetally.plans import access, corpus, documents, friends, intake, lines, purchases
 from linetally.plans.reference import reference_sql
 
 TABLES = ["corpus_lines", "access_log_lines", "purchase_lines", "friend_lines", "input_files", "documents"]
@@ -40,6 +40,7 @@ QUERIES = {
     "next_item_hit_rate": purchases.next_item_hit_rate,
     "host_visits": access.host_visits,
     "host_busiest_hour": access.host_busiest_hour,
+    "input_intake": intake.input_intake,
     "documents_word_count": documents.documents_word_count,
     "documents_word_counts_by_source": documents.documents_word_counts_by_source,
 }
@@ -114,6 +115,12 @@ def test_document_word_weights_equal_reference(spark, data_dir, con):
         assert got[doc_id, word] == (n, docs, pytest.approx(weight, rel=1e-12))
 
 
+def test_word_phrases_equal_reference(spark, data_dir, con):
+    got = {(r.first_word, r.second_word): (r.n, r.score) for r in corpus.word_phrases(spark, data_dir).collect()}
+    expected = con.execute(reference_sql("word_phrases")).fetchall()
+    assert got == {(a, b): (n, pytest.approx(score, rel=1e-9)) for a, b, n, score in expected}
+
+
 def test_unknown_dataset_is_rejected(spark, data_dir):
     with pytest.raises(ValueError):
         lines.read_visible_lines(spark, data_dir, "mail")
