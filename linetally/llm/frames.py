@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,10 +21,14 @@ def carried(docs: DataFrame, columns: Sequence[str]) -> T.StructType:
     return T.StructType([docs.schema[c] for c in columns] or [T.StructField("none", T.BooleanType())])
 
 
+def row_of(columns: Sequence[str]) -> Column:
+    """The column ``row`` that :func:`carried` describes."""
+    return F.struct(*[F.col(f"`{c}`") for c in columns] or [F.lit(None).cast("boolean").alias("none")]).alias("row")
+
+
 def with_row(docs: DataFrame, text_column: str, columns: Sequence[str]) -> DataFrame:
     """The columns ``text`` and ``row``, a struct of the given columns, so that no names can clash."""
-    fields = [F.col(f"`{c}`") for c in columns] or [F.lit(None).cast("boolean").alias("none")]
-    return docs.select(F.col(f"`{text_column}`").cast("string").alias("text"), F.struct(*fields).alias("row"))
+    return docs.select(F.col(f"`{text_column}`").cast("string").alias("text"), row_of(columns))
 
 
 def map_texts(

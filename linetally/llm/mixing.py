@@ -8,7 +8,7 @@ with the probability of its combination.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from linetally.llm.arrays import lists, parts, words
 from linetally.llm.centroids import BUCKETS, cluster, folded_words, vectors
-from linetally.llm.frames import map_texts
+from linetally.llm.frames import map_texts, row_of
 from linetally.plans.common import materialise
 
 DIMENSIONS = ("source", "language", "topic")
@@ -142,12 +142,31 @@ def _rake_in_memory(cells: pa.Table, close: float) -> pa.Table:
     return pa.table({**{c: cells[c] for c in (*DIMENSIONS, "words")}, "weight": weight, **fitted})
 
 
-def rake(cells: DataFrame, evenness: float, share: float, close: float = 0.01, in_memory: int = 500_000) -> DataFrame:
+def _given_shares(sizes: DataFrame, given: Mapping[object, float]) -> DataFrame:
+    """Give named values their shares as ``size``; the others divide the rest as they did before."""
+    named = F.lit(None).cast("double")
+    for value, wanted in given.items():
+        named = F.when(F.col("value").eqNullSafe(F.lit(value)), F.lit(float(wanted))).otherwise(named)
+    sizes = sizes.withColumn("named", named)
+    others = sizes.agg(F.sum(F.when(F.col("named").isNull(), F.col("size")))).first()[0] or 1.0
+    rest = F.col("size") / others * max(0.0, 1 - sum(given.values()))
+    return sizes.select("value", F.coalesce("named", rest).alias("size"))
+
+
+def rake(
+    cells: DataFrame,
+    evenness: float,
+    share: float,
+    close: float = 0.01,
+    in_memory: int = 500_000,
+    targets: Mapping[str, Mapping[object, float]] | None = None,
+) -> DataFrame:
     """Fit the weights of combinations to the wanted shares of every dimension.
 
     cells: source, language, topic and ``words``. A value that holds the share s of the
     words should hold one in proportion to s ** ``evenness``: 1 keeps the shares, 0 makes
-    them all equal. Together the weights hold ``share`` of all words, and none holds more
+    them all equal. ``targets`` sets shares instead, as in ``{"source": {"web": 0.5}}``: values that it
+    doesn't name divide the rest by that rule. Together the weights hold ``share`` of all words, and none holds more
     words than there are. Adds ``weight`` (words to keep), ``probability`` and ``off``: by what
     part of itself the share of the row's source, language and topic misses the wanted one.
 
@@ -158,9 +177,11 @@ def rake(cells: DataFrame, evenness: float, share: float, close: float = 0.01, i
     spark = cells.sparkSession
     total = cells.agg(F.sum("words")).first()[0] or 0
     for name in DIMENSIONS:
-        sizes = cells.groupBy(name).agg(F.pow(F.sum("words"), F.lit(evenness)).alias("size"))
+        sizes = cells.groupBy(F.col(name).alias("value")).agg(F.pow(F.sum("words"), F.lit(evenness)).alias("size"))
+        if targets and targets.get(name):
+            sizes = _given_shares(sizes, targets[name])
         whole = sizes.agg(F.sum("size")).first()[0] or 1.0
-        sizes = sizes.select(F.col(name).alias("value"), (F.col("size") / whole * share * total).alias(f"{name}_words"))
+        sizes = sizes.select("value", (F.col("size") / whole * share * total).alias(f"{name}_words"))
         cells = cells.join(sizes, cells[name].eqNullSafe(sizes["value"])).drop("value")
     cells = materialise(spark, cells.withColumn("weight", F.col("words") * F.lit(float(share))), "cells")
     if 0 < cells.count() <= in_memory:
@@ -194,6 +215,8 @@ def mix_sources(
     evenness: float = 0.7,
     share: float = 0.8,
     seed: int = 7,
+    targets: Mapping[str, Mapping[object, float]] | None = None,
+    tokens_column: str | None = None,
 ) -> DataFrame:
     """Decide for every document whether it belongs to the mix.
 
@@ -202,25 +225,32 @@ def mix_sources(
     topic misses the wanted one: at most 0.01 unless the words for it are missing. The decision depends on the id and the seed alone, so it is the same on every run, and
     repeated rows stay or go together.
 
-    Null sources and languages are values of their own. Texts without words weigh nothing:
+    ``targets`` sets the shares of sources, languages and topics, see :func:`rake`. Texts weigh as many
+    words as they have between white space, or the number in ``tokens_column``: give their encoded
+    tokens there if some scripts write without spaces. ``words`` then holds that number.
+
+    Rows without an id are drawn by their text. Null sources and languages are values of their own. Texts without words weigh nothing:
     they share their combination's probability, or stay if it has no words at all. An empty
     table gives an empty result.
     """
-    spark = docs.sparkSession
+    spark, key = docs.sparkSession, F.col(f"`{id_column}`")
     own = docs.select(
         F.col(f"`{source_column}`").cast("string").alias("source"),
         F.col(f"`{language_column}`").cast("string").alias("language"),
-        F.xxhash64(F.lit(seed), F.col(f"`{id_column}`")).alias("draw"),
+        F.xxhash64(F.lit(seed), key, F.when(key.isNull(), F.col(f"`{text_column}`"))).alias("draw"),
+        (F.col(f"`{tokens_column}`") if tokens_column else F.lit(None)).cast("long").alias("tokens"),
         F.col(f"`{text_column}`").alias("text"),
-        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
+        row_of(columns),
     )
     # Written once, so that no text is split into words again.
-    described = map_texts(own, "text", ["source", "language", "draw", "row"], _describe, "words bigint, grams array<bigint>")
-    described = materialise(spark, described.select("row.*", "words", "grams"), "described")
+    described = map_texts(own, "text", ["source", "language", "draw", "tokens", "row"], _describe, "words bigint, grams array<bigint>")
+    weight = F.coalesce("tokens", F.lit(0)) if tokens_column else F.col("words")
+    described = described.select("row.*", "words", "grams").withColumn("words", weight).drop("tokens")
+    described = materialise(spark, described, "described")
     topics = learn_topics(described)
     found = _with_topics(described, topics)
     cells = _with_topics(described.select("source", "language", "words", "grams"), topics).groupBy(*DIMENSIONS).agg(F.sum("words").alias("words"))
-    fitted = rake(materialise(spark, cells, "cells"), evenness, share)
+    fitted = rake(materialise(spark, cells, "cells"), evenness, share, targets=targets)
     fitted = fitted.select(*[F.col(c).alias(f"of_{c}") for c in DIMENSIONS], "probability", "off")
     same = [found[c].eqNullSafe(fitted[f"of_{c}"]) for c in DIMENSIONS]
     drawn = F.col("draw") / F.lit(2.0**64) + 0.5

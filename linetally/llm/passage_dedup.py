@@ -67,6 +67,4 @@ def remove_repeated_passages(docs: DataFrame, id_column: str, text_column: str,
     take each other out. An empty table gives an empty result.
     """
     search = WindowSearch(length, gram, _read, occurs_again, False, _finish)
-    row = dict(docs.select(*[c for c in docs.columns if c not in (id_column, text_column)]).dtypes)
-    kind = "struct<" + ",".join(f"`{k}`:{v}" for k, v in row.items()) + ">" if row else "boolean"
-    return cut_repeated_windows(docs, id_column, text_column, search, f"id bigint, row {kind}, n_words bigint, n_removed bigint, kept string")
+    return cut_repeated_windows(docs, id_column, text_column, search, "n_words bigint, n_removed bigint, kept string")

@@ -21,8 +21,9 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from linetally.llm.frames import carried, map_texts
+from linetally.llm.frames import carried, map_texts, row_of
 
 SPACE = "▁"
 
@@ -132,7 +133,10 @@ def encode_texts(docs: DataFrame, text_column: str, columns: Sequence[str], mode
 
 
 def decode_texts(encoded: DataFrame, ids_column: str, columns: Sequence[str], model_file: str) -> DataFrame:
-    """``row`` (a struct of ``columns``) and ``text``, what the pieces spell; null and empty lists give an empty text."""
+    """``row`` (a struct of ``columns``) and ``text``, what the pieces spell.
+
+    Null and empty lists give an empty text, and nulls within a list are passed over.
+    """
     with open(model_file, "rb") as file:
         model = file.read()
 
@@ -142,5 +146,5 @@ def decode_texts(encoded: DataFrame, ids_column: str, columns: Sequence[str], mo
             texts = [vocabulary.decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else "" for x in lists]
             yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "text": pa.array(texts, pa.string())})
 
-    row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
-    return encoded.select(F.col(f"`{ids_column}`").alias("ids"), row).mapInArrow(decode, f"row {carried(encoded, columns).simpleString()}, text string")
+    result = T.StructType([T.StructField("row", carried(encoded, columns)), T.StructField("text", T.StringType())])
+    return encoded.select(F.array_compact(F.col(f"`{ids_column}`")).alias("ids"), row_of(columns)).mapInArrow(decode, result)

@@ -168,7 +168,5 @@ def remove_earlier_strings(docs: DataFrame, id_column: str, text_column: str, le
     Texts shorter than ``length`` bytes stay whole. An empty table gives an empty result.
     """
     search = WindowSearch(length, gram, lambda t: utf8(t["text"]), held_by_smaller, True, _finish)
-    row = dict(docs.select(*[c for c in docs.columns if c not in (id_column, text_column)]).dtypes)
-    kind = "struct<" + ",".join(f"`{k}`:{v}" for k, v in row.items()) + ">" if row else "boolean"
-    result = f"id bigint, row {kind}, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
-    return cut_repeated_windows(docs, id_column, text_column, search, result)
+    found = "n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
+    return cut_repeated_windows(docs, id_column, text_column, search, found)

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linetally.llm.arrays import BYTE_VALUES, PrefixHashes, blobs, mix, spread, unpack
 
@@ -280,14 +281,17 @@ def _cut(search: WindowSearch, buckets: int) -> Callable[[pa.Table, pa.Table], p
 RUNS = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "runs": pa.binary(), "owners": pa.binary(), "lengths": pa.binary(), "tokens": pa.binary()})
 
 
-def cut_repeated_windows(docs: DataFrame, id_column: str, text_column: str, search: WindowSearch, result: str) -> DataFrame:
+def cut_repeated_windows(docs: DataFrame, id_column: str, text_column: str, search: WindowSearch, found: str) -> DataFrame:
     """Apply a search to all texts. ``search.finish`` sees the columns id, text and ``row``.
 
     ``row`` holds the other input columns as a struct, so that no name can clash.
+    found: what ``search.finish`` returns after ``id`` and ``row``, as a DDL string.
     """
     size = docs.agg(F.sum(F.octet_length(F.col(f"`{text_column}`")))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_column, text_column)]
+    row = T.StructType([f for f in docs.schema if f.name not in (id_column, text_column)]) if others else T.BooleanType()
+    result = T.StructType([T.StructField("id", T.LongType()), T.StructField("row", row), *T.StructType.fromDDL(found)])
     texts = docs.select(
         F.col(f"`{id_column}`").cast("long").alias("id"),
         F.col(f"`{text_column}`").alias("text"),

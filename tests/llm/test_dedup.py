@@ -90,6 +90,15 @@ def test_long_runs_of_one_byte_are_told_apart_by_owner():
     assert found.tolist() == [True] * 11 + [False] * 11
 
 
+@pytest.mark.parametrize("function", [remove_earlier_strings, remove_repeated_passages])
+def test_odd_columns_ride_along(spark, function):
+    rows = [(1, "word " * 60, (5, ["x"])), (2, None, None)]
+    docs = spark.createDataFrame(rows, "`the id` bigint, `a text` string, `some struct` struct<`a field`:int,`b,c`:array<string>>")
+    found = {r.id: r.row["some struct"] for r in function(docs, "the id", "a text").collect()}
+    assert found == {1: (5, ["x"]), 2: None}
+    assert [r.row for r in function(docs.drop("some struct"), "the id", "a text").collect()] == [None, None]
+
+
 @pytest.mark.parametrize("function", [remove_earlier_strings, remove_repeated_passages, near_duplicates])
 def test_empty_tables_and_missing_ids(spark, function):
     assert function(spark.createDataFrame([], SCHEMA), "doc_id", "text").collect() == []

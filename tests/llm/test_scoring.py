@@ -129,6 +129,34 @@ def test_raking_tells_what_remains_where_words_are_missing(spark):
     assert all(abs(r.off["source"] - held[r.source]) < 1e-6 for r in short.itertuples())
 
 
+@pytest.mark.parametrize("in_memory", [0, 1000])
+def test_raking_fits_given_shares(spark, in_memory):
+    rows = [(s, f"l{k}", t, 1000 * (k + t + 1)) for s in ("a", "b", None) for k in range(3) for t in range(2)]
+    cells = spark.createDataFrame(rows, "source string, language string, topic bigint, words bigint")
+    targets = {"source": {"a": 0.5, None: 0.2}, "topic": {1: 0.4, 0: 0.6}}
+    fitted = rake(cells, 1.0, 0.3, in_memory=in_memory, targets=targets).toPandas()
+    shares = {name: fitted.groupby(name, dropna=False).weight.sum() / fitted.weight.sum() for name in DIMENSIONS}
+    assert shares["source"].tolist() == pytest.approx([0.5, 0.3, 0.2], rel=0.01)
+    assert shares["topic"].tolist() == pytest.approx([0.6, 0.4], rel=0.01)
+    assert shares["language"].tolist() == pytest.approx([3 / 15, 5 / 15, 7 / 15], rel=0.01)
+
+
+def test_mix_weighs_given_tokens(spark):
+    # Texts of one word each, so of one topic; those in Japanese have three times the tokens.
+    rows = [(i, "日本語", "ja" if i % 2 else "en", 30 if i % 2 else 10) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, `n tokens` int")
+    targets = {name: {"ja": 0.3} for name in ("source", "language")}
+    found = mix_sources(docs, "doc_id", "text", "lang", "lang", [], share=0.25, targets=targets, tokens_column="n tokens")
+    chances = {r.words: r.probability for r in found.select("words", "probability").distinct().collect()}
+    assert chances == {30: pytest.approx(0.1, rel=0.01), 10: pytest.approx(0.7, rel=0.01)}
+
+
+def test_rows_without_ids_are_drawn_by_text(spark):
+    docs = spark.createDataFrame([(None, f"text {i // 2}", "s", "l") for i in range(200)], "id bigint, text string, source string, lang string")
+    kept = mix_sources(docs, "id", "text", "source", "lang", ["text"], share=0.5).where("kept").groupBy("row.text").count().collect()
+    assert 20 < len(kept) < 80 and {r["count"] for r in kept} == {2}
+
+
 def test_token_histogram_sums(docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     lengths = [r.n_tokens for r in add_token_counts(docs, "text", [], ranks).collect()]
@@ -147,6 +175,16 @@ def test_pieces_spell_the_text_again(docs):
         assert r.text == (r.row.text or "")
 
 
+def test_decoding_passes_over_nulls_and_takes_any_columns(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = encode_texts(spark.createDataFrame([("two words",)], "t string"), "t", [], model).first().ids
+    rows = [(1, [None, *ids, None]), (2, None), (3, [])]
+    encoded = spark.createDataFrame(rows, "`an id` int, `the ids` array<int>")
+    found = decode_texts(encoded, "the ids", ["an id"], model).collect()
+    assert {r.row["an id"]: r.text for r in found} == {1: "two words", 2: "", 3: ""}
+    assert sorted(r.text for r in decode_texts(encoded, "the ids", [], model).collect()) == ["", "", "two words"]
+
+
 def test_queries_of_a_block_are_split(spark):
     vectors = spark.range(1000).select("id", F.array(F.col("id").cast("double")).alias("vector"), (F.col("id") % 2).alias("block"))
     blocks, asked = _deal(vectors, vectors, 8, 400)
