@@ -39,13 +39,16 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that occur more than once; drop documents of which nothing is left. Other texts stay as they are."""
-    with_text = docs.withColumn("text_before", F.col("text"))
-    found = remove_repeated_passages(with_text, "doc_id", "text")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text_before"))
-    new = {"doc_id": F.col("id"), "text": text, "n_chars": F.char_length(text).cast("long")}
+    """Cut passages that occur more than once; drop documents of which nothing is left. Other texts stay as they are.
+
+    Near copies are gone by now, so what several documents still share is boilerplate, and no copy of it stays.
+    """
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole")
+    found = remove_repeated_passages(docs.select("doc_id", "text", whole), "doc_id", "text")
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.whole.text"))
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
     return found.where("n_removed = 0 or n_removed < n_words").select(
-        *[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns]
+        *[new.get(c, F.col(f"row.whole.`{c}`")).alias(c) for c in docs.columns]
     )
 
 
