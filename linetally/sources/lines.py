@@ -65,13 +65,18 @@ def read_visible_lines(spark: SparkSession, data_dir: str, dataset: str = "acces
     return visible_lines(read_line_table(spark, data_dir, dataset))
 
 
-def read_spread_lines(spark: SparkSession, data_dir: str, dataset: str = "access") -> DataFrame:
-    """:func:`read_visible_lines`, dealt out by line, for work that grows faster than a line's length.
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Deal ``lines`` out by line, for work that grows faster than a line's length.
 
     The number of parts is given, or else Spark would join them again while they are small.
     """
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return read_visible_lines(spark, data_dir, dataset).repartition(parts, "file_path", "byte_offset")
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(parts, "file_path", "byte_offset")
+
+
+def read_spread_lines(spark: SparkSession, data_dir: str, dataset: str = "access") -> DataFrame:
+    """:func:`read_visible_lines`, dealt out by :func:`spread_lines`."""
+    return spread_lines(read_visible_lines(spark, data_dir, dataset))
 
 
 def stream_table(spark: SparkSession, data_dir: str, dataset: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ unique name, so nothing is ever overwritten or deleted.
 * :class:`VersionedTable` is split into parts by a hash of its keys; a batch merges its rows
   into the parts that they touch and leaves the others alone.
 * :class:`UpdateLog` holds the rows that each batch adds or changes; with keys, the table is the
-  latest value of each (what a streaming aggregation in update mode emits). Older updates are
+  latest value of each (what a streaming aggregation in update mode emits), or what a given function
+  makes of all of them, such as a sum. Older updates are
   merged now and then, so a reader opens few folders however many batches there were.
 """
 
@@ -146,11 +147,17 @@ class VersionedTable:
 
 
 class UpdateLog:
-    """A table stored as the updates of each batch; with ``keys``, the latest update of a key wins."""
+    """A table stored as the updates of each batch; with ``keys``, the latest update of a key wins.
+
+    A batch holds at most one row a key. merge: makes one row a key out of the rows of several batches, in place
+    of the latest; merging merged rows must give the same.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], partition_by: Sequence[str] = (), table: str = "updates"
+        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], partition_by: Sequence[str] = (), table: str = "updates",
+        merge: Callable[[DataFrame], DataFrame] | None = None,
     ):
+        self.merge = merge
         self.spark = spark
         self.schema = f"{schema}, _seq long"
         self.keys = list(keys)
@@ -192,7 +199,7 @@ class UpdateLog:
             path = self.log.new_path(self.table, seq)
             rows = self._read(last)
             if self.keys:
-                rows = self._latest(rows)
+                rows = self._latest(rows, seq)
             rows.write.partitionBy(*self.partition_by).parquet(path)
             self.log.commit(None, seq, [(self.table, None, since, path)])
 
@@ -204,7 +211,9 @@ class UpdateLog:
             reader = reader.option("basePath", f"{self.log.root}/{self.table}")
         return reader.parquet(*[f.path for f in folders]).drop("run")
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _latest(self, rows: DataFrame, seq: int) -> DataFrame:
+        if self.merge:
+            return self.merge(rows.drop("_seq")).withColumn("_seq", F.lit(seq).cast("long"))
         values = [c for c in rows.columns if c not in self.keys]
         newest = F.max_by(F.struct(*values), "_seq").alias("_v")
         return rows.groupBy(*self.keys).agg(newest).select(*[F.col(f"_v.{c}").alias(c) if c in values else c for c in rows.columns])
@@ -214,5 +223,8 @@ class UpdateLog:
         return self._read(self.log.folders(self.table))
 
     def latest(self) -> DataFrame:
-        """The table: for each key, the values of its latest committed update."""
-        return self._latest(self.all_rows()).drop("_seq")
+        """The table: for each key, the values of its latest committed update, or all its updates merged."""
+        folders = self.log.folders(self.table)
+        rows = self._read(folders)
+        # The keys of one folder differ.
+        return (self._latest(rows, folders[-1].seq) if len(folders) > 1 else rows).drop("_seq")

@@ -1,14 +1,13 @@
 """Streaming queries over line tables that receive new files.
 
-Additive results (word counts, host (sum, count) states, pair counts, stripe
-counts) are Spark streaming aggregations: the running totals live in Spark's
-state store, and each micro-batch emits the keys it changed (update mode).  A
-``foreachBatch`` sink appends those rows to an
+Word counts and host (sum, count) states are Spark streaming aggregations: the
+running totals live in Spark's state store, and each micro-batch emits the keys
+it changed (update mode).  A ``foreachBatch`` sink appends those rows to an
 :class:`~linetally.sources.state.UpdateLog` under the micro-batch id, which it
 commits only after the rows are written; a replayed micro-batch is skipped.
-Mutual friends are not additive, so each micro-batch computes its own pairs,
-intersects them with the stored lists of those pairs and appends the result to
-the update log.
+Pairs are too many for the memory of a state store. Each micro-batch appends the
+pair counts or mutual friends of its own lines to the update log, which adds or
+intersects those of one pair.
 
 The stream's checkpoint (source offsets and state) and the result tables live
 under ``state_dir``.  Calling a query again with the same ``state_dir``
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from linetally.operators import graph, logs, words
 from linetally.operators import sequences as seq
 from linetally.session import new_run_dir
-from linetally.sources.lines import stream_table
+from linetally.sources.lines import spread_lines, stream_table
 from linetally.sources.state import UpdateLog
 
 
@@ -101,14 +100,27 @@ def streaming_log_quarantine(
     return quarantine.all_rows().drop("_seq")
 
 
-def _pair_count_stream(src: DataFrame, with_anchors: bool) -> DataFrame:
-    h = seq.item_arrays(src)
-    pairs = seq.neighbour_pairs(h, keep=())
-    if with_anchors:
-        head = F.slice(F.col("items"), 1, F.greatest(F.size("items") - 1, F.lit(0)))
-        marks = h.select(F.explode(F.array_distinct(head)).alias("u"), F.lit(None).cast("string").alias("v"))
-        pairs = pairs.unionByName(marks)
-    return pairs.groupBy("u", "v").agg(F.count(F.lit(1)).alias("n"))
+def _merge_into_log(
+    spark: SparkSession, src: DataFrame, root: str, schema: str,
+    result: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    log = UpdateLog(spark, f"{root}/result", schema, ["u", "v"], merge=merge)
+    _run(src, lambda df, batch_id: log.append(str(batch_id), result(df)), root, "append")
+    return log.latest()
+
+
+def _streamed_pair_counts(spark: SparkSession, src: DataFrame, root: str, with_anchors: bool) -> DataFrame:
+    def counts(lines: DataFrame) -> DataFrame:
+        h = seq.item_arrays(spread_lines(lines))
+        found = seq.pair_counts(seq.neighbour_pairs(h, keep=()))
+        if not with_anchors:
+            return found
+        return found.unionByName(seq.anchors(h).select("u", F.lit(None).cast("string").alias("v"), F.lit(0).cast("bigint").alias("n")))
+
+    # A folder of its own: a state store's totals, as kept here before, can't be added up.
+    return _merge_into_log(
+        spark, src, f"{root}/counts", "u string, v string, n bigint", counts, lambda rows: words.merge_counts(rows, ["u", "v"])
+    )
 
 
 def streaming_pair_shares(
@@ -117,8 +129,7 @@ def streaming_pair_shares(
     """Pair counts and shares over streamed purchase histories: u, v, n, freq."""
     root = _root(spark, "streaming_pair_shares", state_dir)
     src = stream_table(spark, data_dir, "purchases", max_files_per_trigger)
-    log = _aggregate_into_log(spark, _pair_count_stream(src, False), root, "u string, v string, n bigint", ["u", "v"])
-    return seq.relative_freq_pairs(log.latest())
+    return seq.relative_freq_pairs(_streamed_pair_counts(spark, src, root, False))
 
 
 def streaming_stripe_counts(
@@ -127,8 +138,7 @@ def streaming_stripe_counts(
     """Following-item count maps over streamed purchase histories: u, stripe (empty maps kept)."""
     root = _root(spark, "streaming_stripe_counts", state_dir)
     src = stream_table(spark, data_dir, "purchases", max_files_per_trigger)
-    log = _aggregate_into_log(spark, _pair_count_stream(src, True), root, "u string, v string, n bigint", ["u", "v"])
-    table = log.latest()
+    table = _streamed_pair_counts(spark, src, root, True)
     counts = table.where(F.col("v").isNotNull())
     anchor_items = table.where(F.col("v").isNull()).select("u")
     return seq.stripe_counts(counts, anchor_items)
@@ -139,20 +149,11 @@ def streaming_mutual_friends(
 ) -> DataFrame:
     """Mutual friends over streamed friend lists, each pair's list narrowing: u, v, common.
 
-    A micro-batch computes its own pairs, intersects them with the stored
-    lists of the same pairs and appends only those pairs; the table is the
-    latest list of every pair.
+    A micro-batch appends its own pairs; the table holds what all lists of a pair have in common.
     """
     root = _root(spark, "streaming_mutual_friends", state_dir)
     src = stream_table(spark, data_dir, "friends", max_files_per_trigger)
-    log = UpdateLog(spark, f"{root}/result", "u string, v string, common array<string>", ["u", "v"])
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        if log.holds(str(batch_id)):
-            return
-        batch = graph.mutual_friends(graph.parse_adjacency(df))
-        stored = log.latest().join(batch.select("u", "v"), ["u", "v"], "left_semi")
-        log.append(str(batch_id), graph.merge_mutual_friends(stored, batch))
-
-    _run(src, sink, root, "append")
-    return log.latest()
+    return _merge_into_log(
+        spark, src, root, "u string, v string, common array<string>",
+        lambda lines: graph.mutual_friends(graph.parse_adjacency(lines)), graph.intersect_lists,
+    )

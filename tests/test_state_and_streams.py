@@ -119,6 +119,20 @@ def test_update_log_latest_wins(spark, tmp_dir):
     assert as_dict(log.latest(), ["k"], ["n"]) == {("a",): (3,), ("b",): (1,)}
 
 
+def test_updates_of_a_key_are_added_up(spark, tmp_dir):
+    log = UpdateLog(spark, os.path.join(tmp_dir, "u"), "k string, n bigint", ["k"], merge=lambda rows: words.merge_counts(rows, ["k"]))
+    for i in range(10):
+        log.append(str(i), spark.createDataFrame([("all", 1), (str(i), i)], "k string, n bigint").coalesce(1))
+        assert as_dict(log.latest(), ["k"], ["n"])["all",] == (i + 1,)
+    assert as_dict(log.latest(), ["k"], ["n"]) == {("all",): (10,), **{(str(i),): (i,) for i in range(10)}}
+
+
+def test_streamed_pairs_need_no_state_store(spark, inputs, tmp_dir):
+    for name in ("pair_shares", "stripe_counts"):
+        getattr(streaming, f"streaming_{name}")(spark, inputs, os.path.join(tmp_dir, name))
+        assert not [path for path, folders, _ in os.walk(os.path.join(tmp_dir, name)) if "state" in folders]
+
+
 def test_incremental_word_count_resumes(spark, inputs, tmp_dir):
     state = os.path.join(tmp_dir, "wc")
     partial = incremental.incremental_word_count_upsert(spark, inputs, state_dir=state, stop_after=1)
