@@ -3,7 +3,8 @@
 A batch is the set of visible files written on one UTC day (``modified_at`` in
 ``input_files``).  Batches are applied oldest first to a
 :class:`~linetally.sources.state.VersionedTable`: every batch rewrites the parts of the
-state table that it touches and then commits them in the table's log.  A rerun
+state table that it touches and then commits them in the table's log.  Pair counts, which
+touch every part each day, go to an :class:`~linetally.sources.state.UpdateLog` that adds them up.  A rerun
 skips committed files, files that land late on a committed day are merged as a new batch, and a run stopped after any number of batches resumes
 after the last committed one when called again with the same ``state_dir``.
 
@@ -23,11 +24,11 @@ from linetally.operators import graph, logs, words
 from linetally.operators import sequences as seq
 from linetally.plans.common import materialise, utc_day, visible
 from linetally.session import new_run_dir
-from linetally.sources.lines import LINE_SCHEMA, read_table
+from linetally.sources.lines import LINE_SCHEMA, read_table, spread_lines
 from linetally.sources.state import UpdateLog, VersionedTable
 
 
-def _new_files(spark: SparkSession, data_dir: str, dataset: str, table: VersionedTable) -> DataFrame:
+def _new_files(spark: SparkSession, data_dir: str, dataset: str, table: VersionedTable | UpdateLog) -> DataFrame:
     """Visible files of ``dataset`` in no committed batch: file_path, day, batch.
 
     The batch is named after its day and its files, so files that land late on a
@@ -45,12 +46,11 @@ def _run_batches(
     spark: SparkSession,
     data_dir: str,
     dataset: str,
-    table: VersionedTable,
-    batch_result: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    table: VersionedTable | UpdateLog,
+    apply: Callable[[str, DataFrame, DataFrame], bool],
     stop_after: int | None,
-    others: Callable[[DataFrame], dict[str, DataFrame]] = lambda lines: {},
 ) -> None:
+    """apply: stores what the lines of a batch give; takes its name, its lines and its files."""
     new = materialise(spark, _new_files(spark, data_dir, dataset, table), "new-files")
     batches = [r.batch for r in new.select("day", "batch").distinct().orderBy("day").collect()][:stop_after]  # a row a day
     # The line table is read once: each batch finds its own lines in a folder of their own.
@@ -61,7 +61,7 @@ def _run_batches(
     for batch in batches:
         own = stored.where(F.col("batch") == batch).drop("batch")
         files = new.where(F.col("batch") == batch).select("file_path")
-        table.apply(batch, batch_result(own), merge, files, others(own))
+        apply(batch, own, files)
 
 
 def incremental_word_count_upsert(
@@ -72,8 +72,9 @@ def incremental_word_count_upsert(
     table = VersionedTable(spark, root, "word string, n bigint", ["word"])
     _run_batches(
         spark, data_dir, "corpus", table,
-        lambda lines: words.word_count(lines),
-        lambda cur, part: words.merge_counts(cur.unionByName(part)),
+        lambda batch, lines, files: table.apply(
+            batch, words.word_count(lines), lambda cur, part: words.merge_counts(cur.unionByName(part)), files
+        ),
         stop_after,
     )
     return table.current()
@@ -96,10 +97,12 @@ def incremental_host_state_upsert(
     table = VersionedTable(spark, root, "host string, total bigint, n bigint", ["host"])
     _run_batches(
         spark, data_dir, "access", table,
-        lambda lines: logs.average_state(logs.parse_access_log(lines)),
-        lambda cur, part: logs.merge_averages(cur.unionByName(part)).select("host", "total", "n"),
+        lambda batch, lines, files: table.apply(
+            batch, logs.average_state(logs.parse_access_log(lines)),
+            lambda cur, part: logs.merge_averages(cur.unionByName(part)).select("host", "total", "n"),
+            files, {"quarantine": logs.rejected_log_lines(lines)},
+        ),
         stop_after,
-        lambda lines: {"quarantine": logs.rejected_log_lines(lines)},
     )
     return table.current().withColumn("avg_bytes", F.col("total") / F.col("n"))
 
@@ -109,14 +112,19 @@ def incremental_pair_counts_upsert(
 ) -> DataFrame:
     """Purchase pair counts upserted day by day, with shares: u, v, n, freq."""
     root = state_dir or new_run_dir(spark, "incremental_pair_counts")
-    table = VersionedTable(spark, root, "u string, v string, n bigint", ["u", "v"])
+    # A folder of its own: the tables kept in the root before are of another kind.
+    table = UpdateLog(
+        spark, f"{root.rstrip('/')}/counts", "u string, v string, n bigint", ["u", "v"],
+        merge=lambda rows: words.merge_counts(rows, ["u", "v"]),
+    )
     _run_batches(
         spark, data_dir, "purchases", table,
-        lambda lines: seq.pair_counts(seq.neighbour_pairs(seq.item_arrays(lines), keep=())),
-        lambda cur, part: words.merge_counts(cur.unionByName(part), ["u", "v"]),
+        lambda batch, lines, files: table.append(
+            batch, seq.pair_counts(seq.neighbour_pairs(seq.item_arrays(spread_lines(lines)), keep=())), files
+        ),
         stop_after,
     )
-    return seq.relative_freq_pairs(table.current())
+    return seq.relative_freq_pairs(table.latest())
 
 
 def incremental_mutual_friends_merge(
@@ -127,8 +135,9 @@ def incremental_mutual_friends_merge(
     table = VersionedTable(spark, root, "u string, v string, common array<string>", ["u", "v"])
     _run_batches(
         spark, data_dir, "friends", table,
-        lambda lines: graph.mutual_friends(graph.parse_adjacency(lines)),
-        graph.merge_mutual_friends,
+        lambda batch, lines, files: table.apply(
+            batch, graph.mutual_friends(graph.parse_adjacency(lines)), graph.merge_mutual_friends, files
+        ),
         stop_after,
     )
     return table.current()
