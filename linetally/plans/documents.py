@@ -32,7 +32,8 @@ def merge_document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each word sets a document apart from the others: doc_id, word, n, docs, weight."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    # Dealt out by document, texts move once and whole: their words are counted where they lie.
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").repartition("doc_id")
     # Stored once: both the documents that hold a word and their number come from the same counts.
     counts = materialise(spark, words.word_counts_by(docs, ["doc_id"], "text"), "document_words")
     return words.word_weights(counts, "doc_id")

@@ -60,3 +60,16 @@ def test_heavy_words_bounds(spark):
 def test_heavy_words_of_no_words(spark):
     assert sketches.heavy_words(lines_df(spark, ["", " "])).collect() == []
     assert sketches.heavy_words(lines_df(spark, ["a b a a"])).count() == 2
+
+
+def test_word_weights_move_each_document_once(spark, tmp_dir, monkeypatch):
+    from linetally.plans import documents
+
+    spark.createDataFrame([(1, "a b a"), (2, "b"), (3, None)], "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
+    counted = []
+    monkeypatch.setattr(documents, "materialise", lambda _, df, name: counted.append(df) or df)
+    got = {(r.doc_id, r.word): (r.n, r.docs) for r in documents.document_word_weights(spark, tmp_dir).collect()}
+    assert got == {(1, "a"): (2, 1), (1, "b"): (1, 2), (2, "b"): (1, 2)}
+    # Texts are dealt out by document; the words counted from them need no exchange of their own.
+    plan = counted[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
