@@ -3,8 +3,8 @@
 A batch is the set of visible files written on one UTC day (``modified_at`` in
 ``input_files``).  Batches are applied oldest first to a
 :class:`~linetally.sources.state.VersionedTable`: every batch rewrites the parts of the
-state table that it touches and then commits them in the table's log.  Pair counts, which
-touch every part each day, go to an :class:`~linetally.sources.state.UpdateLog` that adds them up.  A rerun
+state table that it touches and then commits them in the table's log.  Pair counts and mutual friends, which
+touch every part each day, go to an :class:`~linetally.sources.state.UpdateLog` that adds them up or intersects them.  A rerun
 skips committed files, files that land late on a committed day are merged as a new batch, and a run stopped after any number of batches resumes
 after the last committed one when called again with the same ``state_dir``.
 
@@ -132,12 +132,13 @@ def incremental_mutual_friends_merge(
 ) -> DataFrame:
     """Mutual friends merged day by day by intersecting stored and new lists: u, v, common."""
     root = state_dir or new_run_dir(spark, "incremental_mutual_friends")
-    table = VersionedTable(spark, root, "u string, v string, common array<string>", ["u", "v"])
+    # A folder of its own: the tables kept in the root before are of another kind.
+    table = UpdateLog(
+        spark, f"{root.rstrip('/')}/common", "u string, v string, common array<string>", ["u", "v"], merge=graph.intersect_lists
+    )
     _run_batches(
         spark, data_dir, "friends", table,
-        lambda batch, lines, files: table.apply(
-            batch, graph.mutual_friends(graph.parse_adjacency(lines)), graph.merge_mutual_friends, files
-        ),
+        lambda batch, lines, files: table.append(batch, graph.mutual_friends(graph.parse_adjacency(lines)), files),
         stop_after,
     )
-    return table.current()
+    return table.latest()

@@ -1,14 +1,17 @@
 """Batch-by-batch and streaming queries: resume, rerun and restart semantics."""
 
 import datetime as dt
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from linetally.operators import graph, logs, words
 from linetally.operators import sequences as seq
 from linetally.plans import access, corpus, incremental, purchases
+from linetally.plans.common import with_file_day
 from linetally.sources.state import UpdateLog, VersionedTable, _CommitLog
 from linetally.streaming import queries as streaming
 
@@ -229,6 +232,17 @@ def test_incremental_pairs_and_friends(spark, inputs, tmp_dir):
     assert as_dict(mf, ["u", "v"], ["common"]) == as_dict(expected_mf, ["u", "v"], ["common"])
 
 
+def test_each_day_stores_only_its_own_mutual_friends(spark, inputs, tmp_dir):
+    state = os.path.join(tmp_dir, "f")
+    incremental.incremental_mutual_friends_merge(spark, inputs, state_dir=state)
+    stored = [p for p in glob.glob(f"{state}/**/*.parquet", recursive=True) if "_commits" not in p]
+    lines = with_file_day(spark, inputs, all_lines(spark, inputs, "friends")).persist()
+    days = [r.batch_day for r in lines.select("batch_day").distinct().collect()]
+    assert len(days) > 1
+    own = [graph.mutual_friends(graph.parse_adjacency(lines.where(F.col("batch_day") == day))).count() for day in days]
+    assert sum(pq.read_metadata(p).num_rows for p in stored) == sum(own)
+
+
 def test_streams_restart_without_loss_or_repeat(spark, tmp_dir):
     root = os.path.join(tmp_dir, "stream-data")
     write_inputs(spark, root, split_into=3)
